@@ -209,3 +209,273 @@ def load_row_report(spark: SparkSession, root: str) -> DataFrame:
     ]
     rows = [(load, fam[f].count(), len(fam[f].columns)) for load, f in mains]
     return spark.createDataFrame(rows, L.INPUT_REPORT_SCHEMA)
+
+
+# ------------------------------------------------------------------ reports over the warehouse tables
+
+from marketyard.plans import quality as Q  # noqa: E402
+from marketyard.plans import reports as R  # noqa: E402
+from marketyard.schemas import FAMILIES  # noqa: E402
+
+
+def _star(spark: SparkSession, root: str) -> T.StarSchema:
+    return T.StarSchema(_families(spark, root))
+
+
+def monthly_revenue_by_product_type(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue, units, lines and orders per product type."""
+    return R.monthly_revenue_by_product_type(_star(spark, root))
+
+
+def merchant_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, customers, units and revenue per merchant and month."""
+    return R.merchant_monthly_sales(_star(spark, root))
+
+
+def staff_order_handling(spark: SparkSession, root: str) -> DataFrame:
+    """Per staff member: orders handled, revenue and delays."""
+    return R.staff_order_handling(_star(spark, root))
+
+
+def campaign_availment(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign: transactions, availed count and rate, revenue of availed and other orders."""
+    return R.campaign_availment(_star(spark, root))
+
+
+def merchant_delay_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant: share of orders delayed and delay size."""
+    return R.merchant_delay_stats(_star(spark, root))
+
+
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, first and last order, units, spend and mean order value."""
+    return R.customer_order_summary(_star(spark, root))
+
+
+def top_products_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling products by units within each product type."""
+    return R.top_products_by_type(_star(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by month of first order and how many order again in each later month."""
+    return R.cohort_retention(_star(spark, root))
+
+
+def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders have each number of lines."""
+    return R.basket_size_histogram(_star(spark, root))
+
+
+def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and customers per country and customer type."""
+    return R.segment_revenue(_star(spark, root))
+
+
+def order_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median, 90th and 99th percentile of order value per month."""
+    return R.order_value_percentiles(_star(spark, root))
+
+
+def approx_customers_per_merchant_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customers per merchant and month."""
+    return R.approx_customers_per_merchant_month(_star(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate order-value quartiles, 90th and 99th percentile."""
+    return R.approx_order_value_quantiles(_star(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products selling at least one percent of all units, with their units."""
+    fam = _families(spark, root)
+    from marketyard.operators.pairing import clean_price_feed, pair_by_order
+
+    pairs = pair_by_order(clean_price_feed(fam["line_item_data_prices"]), fam["line_item_data_products"])
+    return R.approx_top_products(pairs)
+
+
+def sample_orders_for_audit(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded one-percent sample of the order fact."""
+    return R.sample_orders_for_audit(_star(spark, root))
+
+
+def shared_card_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Card numbers registered by more than one customer."""
+    return R.shared_card_numbers(_families(spark, root)["user_credit_card"])
+
+
+def link_customers_by_shared_card(spark: SparkSession, root: str) -> DataFrame:
+    """Households of customers linked, directly or through others, by shared card numbers."""
+    fam = _families(spark, root)
+    return R.link_customers_by_shared_card(fam["user_data"], fam["user_credit_card"])
+
+
+# ------------------------------------------------------------------ quality and parsing
+
+
+def parse_line_quantities(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity text of every price row as an integer."""
+    return Q.parse_line_quantities(_families(spark, root)["line_item_data_prices"])
+
+
+def parse_campaign_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign discount text as percentage points, and whether the campaign table can hold it."""
+    return Q.parse_campaign_discounts(_families(spark, root)["campaign_data"])
+
+
+def parse_order_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Mixed-layout order dates as timestamps without zone."""
+    return Q.parse_order_timestamps(_families(spark, root)["order_data"])
+
+
+def parse_arrival_days(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated arrival of orders as days and as a timestamp."""
+    return Q.parse_arrival_days(_families(spark, root)["order_data"])
+
+
+def parse_availed_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Availed text as strict and truthy booleans."""
+    return Q.parse_availed_flags(_families(spark, root)["transactional_campaign_data"])
+
+
+def normalize_missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """The catalogue with every missing marker as a real null."""
+    return Q.normalize_missing_values(_families(spark, root)["product_list"])
+
+
+def conform_assignments_to_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order assignments projected onto the order fact columns."""
+    return Q.conform_assignments_to_fact_orders(_families(spark, root)["order_with_merchant_data"])
+
+
+def cast_prices_to_decimal(spark: SparkSession, root: str) -> DataFrame:
+    """Line prices cast to decimal(10,2), rounding half up, NaN as null."""
+    return Q.cast_prices_to_decimal(_families(spark, root)["line_item_data_prices"])
+
+
+def family_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw family: rows, keys, repeats, null keys and files."""
+    fam = _families(spark, root)
+    return Q.family_quality_scorecard(fam.only(FAMILIES), FAMILIES)
+
+
+def missing_value_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per family and column: nulls, NaNs, blanks and missing-value tokens."""
+    return Q.missing_value_profile(_families(spark, root).only(FAMILIES))
+
+
+# Families that feed keyed tables, with their keys.
+KEYED_FAMILIES = {
+    "product_list": "product_id",
+    "user_data": "user_id",
+    "merchant_data": "merchant_id",
+    "staff_data": "staff_id",
+    "campaign_data": "campaign_id",
+    "order_with_merchant_data": "order_id",
+}
+
+
+def key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated and null keys in each family that feeds a keyed table."""
+    return Q.key_violations(_families(spark, root).only(KEYED_FAMILIES), KEYED_FAMILIES)
+
+
+def family_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The export files behind every raw family, with format, rows and rank."""
+    return Q.family_file_inventory(_families(spark, root).only(FAMILIES))
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose catalogue rows disagree on price."""
+    return Q.product_price_history(_families(spark, root)["product_list"])
+
+
+def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Product lines exported twice in a row within an order."""
+    return Q.repeated_line_report(_families(spark, root)["line_item_data_products"])
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Assigned orders with no line in either line-item feed."""
+    fam = _families(spark, root)
+    return Q.orders_without_lines(fam["order_with_merchant_data"], fam["line_item_data_prices"], fam["line_item_data_products"])
+
+
+def late_order_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows filed in an export later than their own month."""
+    return Q.late_order_rows(_families(spark, root)["order_data"])
+
+
+def customer_address_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose exported address changed."""
+    return Q.customer_address_changes(_families(spark, root)["user_data"])
+
+
+def orphan_line_item_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product lines naming products missing from the catalogue."""
+    fam = _families(spark, root)
+    return Q.orphan_line_item_products(fam["line_item_data_products"], fam["product_list"])
+
+
+def orphan_line_item_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of either feed whose order was never assigned."""
+    fam = _families(spark, root)
+    return Q.orphan_line_item_orders(fam["line_item_data_prices"], fam["line_item_data_products"], fam["order_with_merchant_data"])
+
+
+def orphan_campaign_references(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign transactions naming an unknown campaign or order."""
+    fam = _families(spark, root)
+    return Q.orphan_campaign_references(fam["transactional_campaign_data"], fam["campaign_data"], fam["order_with_merchant_data"])
+
+
+def unknown_order_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Order assignments naming merchants or staff missing from their families."""
+    fam = _families(spark, root)
+    return Q.unknown_order_assignments(fam["order_with_merchant_data"], fam["merchant_data"], fam["staff_data"])
+
+
+def order_pairing_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Per order: rows that pairing by order alone would give versus positional pairing."""
+    fam = _families(spark, root)
+    return Q.order_pairing_fanout(fam["line_item_data_prices"], fam["line_item_data_products"])
+
+
+def customers_with_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Every profile row with every card row of the same user."""
+    fam = _families(spark, root)
+    return Q.customers_with_cards(fam["user_data"], fam["user_credit_card"])
+
+
+def pair_line_items_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each price row with the product row at the same position within its order."""
+    from marketyard.operators.pairing import clean_price_feed, pair_by_order
+
+    fam = _families(spark, root)
+    pairs = pair_by_order(clean_price_feed(fam["line_item_data_prices"]), fam["line_item_data_products"])
+    return pairs.select("order_id", F.col("k").cast("int"), "price", F.col("quantity").cast("int"), "product_id", "product_name")
+
+
+def pair_line_items_global(spark: SparkSession, root: str) -> DataFrame:
+    """Both feeds sorted by order and paired row i to row i."""
+    from marketyard.operators.pairing import clean_price_feed, pair_globally
+
+    fam = _families(spark, root)
+    pairs = pair_globally(clean_price_feed(fam["line_item_data_prices"]), fam["line_item_data_products"])
+    return pairs.select("row_index", "order_id", "price", F.col("quantity").cast("int"), "product_id", "product_name", "product_order_id")
+
+
+def index_line_items_by_order(spark: SparkSession, root: str) -> DataFrame:
+    """Every price row's dense position in the feed sorted by order, then source order."""
+    from marketyard.operators.ordering import dense_index
+
+    prices = _families(spark, root)["line_item_data_prices"].select(*SOURCE_ORDER, "order_id")
+    order = [F.col("order_id").asc_nulls_last(), F.col("source_file"), F.col("source_row")]
+    return dense_index(prices, order, "row_index").select(*SOURCE_ORDER, "order_id", "row_index")
+
+
+def upsert_catalogue_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue files applied one upsert batch at a time; which file set each product."""
+    return Q.upsert_catalogue_by_file(spark, _families(spark, root)["product_list"], new_run_dir(spark, "by-file"))

@@ -38,8 +38,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = SOU
     payload = [c for c in df.columns if c not in keys]
     rest = [c for c in payload if c not in order]
     packed = F.struct(*[F.col(f"`{c}`").alias(c) for c in list(order) + rest])
-    agg = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(packed).alias("__first"))
-    return agg.select(*[F.col(f"`{k}`") for k in keys], *[F.col("__first").getField(c).alias(c) for c in payload])
+    agg = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(packed).alias("__di_first"))
+    return agg.select(*[F.col(f"`{k}`") for k in keys], *[F.col("__di_first").getField(c).alias(c) for c in payload])
 
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str] = SOURCE_ORDER, name: str = "k") -> DataFrame:
@@ -73,16 +73,16 @@ def dense_index(
     laid_out = (
         df.repartitionByRange(parts, *cols)
         .sortWithinPartitions(*cols)
-        .withColumn("__part", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id())
+        .withColumn("__di_part", F.spark_partition_id())
+        .withColumn("__di_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = laid_out.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__part", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    counts = laid_out.groupBy("__di_part").agg(F.count(F.lit(1)).alias("__di_n"), F.min("__di_pos").alias("__di_first"))
+    before = Window.orderBy("__di_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__di_part", "__di_first", F.coalesce(F.sum("__di_n").over(before), F.lit(0)).alias("__di_offset"))
     base = start if isinstance(start, Column) else F.lit(start)
     return (
-        laid_out.join(F.broadcast(offsets), "__part")
-        .withColumn(name, (base + F.col("__offset") + F.col("__pos") - F.col("__first")).cast("bigint"))
-        .drop("__part", "__pos", "__first", "__offset")
+        laid_out.join(F.broadcast(offsets), "__di_part")
+        .withColumn(name, (base + F.col("__di_offset") + F.col("__di_pos") - F.col("__di_first")).cast("bigint"))
+        .drop("__di_part", "__di_pos", "__di_first", "__di_offset")
     )
