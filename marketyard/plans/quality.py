@@ -29,6 +29,7 @@ from marketyard.operators.conform import conform_to_schema
 from marketyard.operators.ordering import SOURCE_ORDER, first_per_key, latest_per_key, number_within
 from marketyard.plans.tables import MAX_DISCOUNT
 from marketyard.schemas import FACT_ORDERS
+from marketyard.sources.files import FORMATS, UnknownFormatError
 
 SRC = list(SOURCE_ORDER)
 
@@ -176,14 +177,6 @@ def key_violations(families: Mapping[str, DataFrame], keys: Mapping[str, str]) -
     return reduce(DataFrame.unionByName, parts)
 
 
-# Extension to format; extensions are case-sensitive.
-FORMATS = {"csv": "csv", "parquet": "parquet", "json": "json", "xlsx": "xlsx", "html": "html", "pickle": "pickle", "pkl": "pickle"}
-
-
-class UnknownFormatError(ValueError):
-    """A file's extension names no supported format."""
-
-
 def format_of(path_col) -> F.Column:
     ext = F.regexp_extract(path_col, r"\.([^./]+)$", 1)
     expr = None

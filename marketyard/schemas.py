@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DoubleType,
     DateType,
     DecimalType,
     IntegerType,
@@ -80,3 +81,24 @@ FAMILIES = {
     "line_item_data_prices": "order_id",
     "line_item_data_products": "order_id",
 }
+
+# Declared payload types of the raw families, used to reconcile files whose formats disagree.
+_STR = StringType()
+RAW_SCHEMAS = {
+    "product_list": _schema(("product_id", _STR), ("product_name", _STR), ("product_type", _STR), ("price", DoubleType())),
+    "user_data": _schema(*[(c, _STR) for c in ("user_id", "name", "creation_date", "street", "state", "city", "country",
+                                              "birthdate", "gender", "device_address", "user_type")]),
+    "user_credit_card": _schema(*[(c, _STR) for c in ("user_id", "name", "credit_card_number", "issuing_bank")]),
+    "merchant_data": _schema(*[(c, _STR) for c in ("merchant_id", "name", "creation_date", "street", "state", "city",
+                                                  "country", "contact_number")]),
+    "staff_data": _schema(*[(c, _STR) for c in ("staff_id", "name", "job_level", "street", "state", "city", "country",
+                                               "contact_number", "creation_date")]),
+    "campaign_data": _schema(*[(c, _STR) for c in ("campaign_id", "campaign_name", "campaign_description", "discount")]),
+    "order_data": _schema(*[(c, _STR) for c in ("order_id", "user_id", "transaction_date", "estimated_arrival")]),
+    "order_with_merchant_data": _schema(*[(c, _STR) for c in ("order_id", "merchant_id", "staff_id")]),
+    "order_delay": _schema(("order_id", _STR), ("delay_in_days", LongType())),
+    "line_item_data_prices": _schema(("order_id", _STR), ("price", DoubleType()), ("quantity", _STR)),
+    "line_item_data_products": _schema(*[(c, _STR) for c in ("order_id", "product_name", "product_id")]),
+    "transactional_campaign_data": _schema(*[(c, _STR) for c in ("order_id", "campaign_id", "transaction_date",
+                                                                "estimated_arrival", "availed")]),
+}
