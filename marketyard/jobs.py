@@ -479,3 +479,45 @@ def index_line_items_by_order(spark: SparkSession, root: str) -> DataFrame:
 def upsert_catalogue_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue files applied one upsert batch at a time; which file set each product."""
     return Q.upsert_catalogue_by_file(spark, _families(spark, root)["product_list"], new_run_dir(spark, "by-file"))
+
+
+# ------------------------------------------------------------------ models and publishing
+
+from marketyard.plans import models as M  # noqa: E402
+
+
+def predict_order_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted delivery delay for held-out orders."""
+    return M.predict_order_delay(_star(spark, root))
+
+
+def predict_campaign_availment(spark: SparkSession, root: str) -> DataFrame:
+    """Availment scores for held-out campaign transactions."""
+    return M.predict_campaign_availment(_star(spark, root))
+
+
+def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of ordering again in the last quarter, for held-out customers."""
+    return M.repeat_purchase_propensity(_star(spark, root))
+
+
+def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend scores and a marketing segment per customer."""
+    return M.customer_value_segments(_star(spark, root))
+
+
+def publish_dimensions_to_database(spark: SparkSession, root: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Publish dim_product to a database table (twice, to show it upserts) and read it back.
+
+    Without a ``url`` the table goes to an in-memory Derby database inside this JVM.
+    """
+    from marketyard.sources import database as D
+
+    url = url or "jdbc:derby:memory:marketyard;create=true"
+    properties = properties or {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    table = "DIM_PRODUCT_" + __import__("uuid").uuid4().hex[:8].upper()
+    rows = T.dim_product_rows(_families(spark, root)["product_list"])
+    D.publish_keyed(rows, url, table, "product_id", properties)
+    D.publish_keyed(rows, url, table, "product_id", properties)
+    back = D.read_table(spark, url, table, properties)
+    return back.select([F.col(c).alias(c.lower()) for c in back.columns])
