@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from marketyard.operators.ordering import SOURCE_ORDER
 from marketyard.plans import extract as E
 from marketyard.plans import load as L
+from marketyard.plans import models as M
+from marketyard.plans import quality as Q
+from marketyard.plans import reports as R
 from marketyard.plans import tables as T
 from marketyard.plans.warehouse_build import build_warehouse as _build
+from marketyard.schemas import FAMILIES
 from marketyard.session import new_run_dir
 from marketyard.sources.tables import Families
 from marketyard.warehouse import Warehouse
@@ -146,7 +150,7 @@ def load_fact_line_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_fact_line_items_order_pairing(spark: SparkSession, root: str) -> DataFrame:
-    """fact_line_items as first written: every price row of an order with every product row of it."""
+    """fact_line_items paired on the order alone: every price row of an order with every product row of it."""
     return _load_with_parents(spark, root, "fact_line_items", pairing="order_id")
 
 
@@ -213,9 +217,6 @@ def load_row_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reports over the warehouse tables
 
-from marketyard.plans import quality as Q  # noqa: E402
-from marketyard.plans import reports as R  # noqa: E402
-from marketyard.schemas import FAMILIES  # noqa: E402
 
 
 def _star(spark: SparkSession, root: str) -> T.StarSchema:
@@ -483,7 +484,6 @@ def upsert_catalogue_by_file(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ models and publishing
 
-from marketyard.plans import models as M  # noqa: E402
 
 
 def predict_order_delay(spark: SparkSession, root: str) -> DataFrame:

@@ -247,8 +247,8 @@ def line_item_pairs(prices: DataFrame, products: DataFrame, pairing: str = "posi
     """Order lines from the two feeds, with price as decimal(10,2) and quantity as int.
 
     ``pairing="position"`` pairs the k-th price row with the k-th product row of each order;
-    ``pairing="order_id"`` pairs every price row of an order with every product row of it, as the
-    line-item load was first written. The ordering columns (``k`` or ``i``, ``j``) are kept.
+    ``pairing="order_id"`` pairs every price row of an order with every product row of it (the
+    join on the order alone). The ordering columns (``k`` or ``i``, ``j``) are kept.
     """
     cleaned = clean_price_feed(prices.select("order_id", "price", "quantity", *SOURCE_ORDER))
     if pairing == "position":
