@@ -43,6 +43,14 @@ def conform_to_schema(
     return df.select(*cols)
 
 
+def rename_drop_columns(df: DataFrame, renames: dict[str, str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
+    """Rename columns by ``renames`` (absent names are ignored) and drop the columns in ``drop``."""
+    present = {k: v for k, v in (renames or {}).items() if k in df.columns and k != v}
+    out = df.withColumnsRenamed(present) if present else df
+    gone = [c for c in drop if c in out.columns]
+    return out.drop(*gone) if gone else out
+
+
 def default_missing_column(df: DataFrame, name: str, value) -> DataFrame:
     """Add ``name`` as a constant when the whole column is absent; existing null cells stay null."""
     if name in df.columns:

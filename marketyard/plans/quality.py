@@ -215,7 +215,7 @@ def product_price_history(products: DataFrame) -> DataFrame:
     out = stats.where(F.col("distinct_prices") >= 2).join(first, "product_id").join(last, "product_id")
     return out.select(
         "product_id", "first_price", "latest_price", "distinct_prices", "rows",
-        (F.lit(100.0) * (F.col("latest_price") - F.col("first_price")) / F.col("first_price")).alias("change_pct"),
+        F.try_divide(F.lit(100.0) * (F.col("latest_price") - F.col("first_price")), F.col("first_price")).alias("change_pct"),
     )
 
 

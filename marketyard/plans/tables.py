@@ -30,6 +30,7 @@ from marketyard.functions import (
     parse_timestamp,
     to_money,
 )
+from marketyard.operators.conform import default_missing_column, rename_drop_columns
 from marketyard.operators.ordering import SOURCE_ORDER, dense_index, latest_per_key
 from marketyard.operators.pairing import clean_price_feed, pair_by_order, pair_cross_by_order
 from marketyard.operators.integrity import split_orphans
@@ -46,6 +47,8 @@ from marketyard.schemas import (
 
 # Markers the merchant and staff exports use for a missing value (any case).
 PARTY_MISSING_TOKENS = ("N/A", "NaT", "NULL", "NaN", "None")
+# Delay exports that name the column delay_minutes carry the same day counts; the name is mapped, not the unit.
+DELAY_RENAMES = {"delay_minutes": "delay_in_days"}
 # The largest discount that decimal(5,2) holds.
 MAX_DISCOUNT = 999.99
 
@@ -172,7 +175,9 @@ def dim_campaign_rows(campaign_data: DataFrame) -> Checked:
 # ---------------------------------------------------------------- facts
 
 
-def fact_orders_rows(assignments: DataFrame, delays: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_orders_rows(
+    assignments: DataFrame, delays: DataFrame, orders: DataFrame, delay_renames: dict[str, str] = DELAY_RENAMES
+) -> DataFrame:
     """One row per order_id of the assignments, with the latest assignment, delay and order row.
 
     merchant_id and staff_id come unchecked from the latest assignment; delay_in_days from the
@@ -184,6 +189,7 @@ def fact_orders_rows(assignments: DataFrame, delays: DataFrame, orders: DataFram
                            optional(assignments, "staff_id").alias("staff_id"), *SOURCE_ORDER),
         ["order_id"],
     ).drop(*SOURCE_ORDER)
+    delays = rename_drop_columns(delays, delay_renames)
     d = latest_per_key(
         delays.select("order_id", optional(delays, "delay_in_days", "bigint").alias("delay_in_days"), *SOURCE_ORDER),
         ["order_id"],
@@ -221,7 +227,9 @@ def campaign_transaction_rows(
     Rows keep their source columns so that keys can follow source order.
     """
     ts = parse_timestamp(optional(transactions, "transaction_date"))
-    availed = flag_strict("availed") if "availed" in transactions.columns else F.lit(True)
+    exported_flag = "availed" in transactions.columns
+    transactions = default_missing_column(transactions, "availed", True)
+    availed = flag_strict("availed") if exported_flag else F.col("availed")
     parsed = transactions.select(
         *SOURCE_ORDER,
         optional(transactions, "order_id").alias("order_id"),
