@@ -220,14 +220,17 @@ def product_price_history(products: DataFrame) -> DataFrame:
 
 
 def repeated_line_report(products: DataFrame) -> DataFrame:
-    """Product rows equal (id and name, nulls equal) to the row just before them in the same order."""
+    """Product rows equal (id and name, nulls equal) to the row just before them in the same order.
+
+    Rows are numbered within their order; the previous row is found by joining on (order, k - 1),
+    a join on a unique key, so no order has to be sorted in one task.
+    """
     numbered = number_within(products.select("order_id", "product_id", "product_name", *SRC), ["order_id"], SRC, "k")
-    w = Window.partitionBy("order_id").orderBy("k")
     prev = numbered.select(
-        "*", F.lag("product_id").over(w).alias("p_id"), F.lag("product_name").over(w).alias("p_name")
+        "order_id", (F.col("k") + 1).alias("k"), F.col("product_id").alias("p_id"), F.col("product_name").alias("p_name")
     )
-    rep = prev.where(
-        (F.col("k") > 1) & F.col("product_id").eqNullSafe(F.col("p_id")) & F.col("product_name").eqNullSafe(F.col("p_name"))
+    rep = numbered.join(prev, ["order_id", "k"]).where(
+        F.col("product_id").eqNullSafe(F.col("p_id")) & F.col("product_name").eqNullSafe(F.col("p_name"))
     )
     return rep.select("order_id", *SRC, "product_id", F.col("k").cast("int"))
 

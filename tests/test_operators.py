@@ -75,3 +75,19 @@ def test_primary_key_and_orphans(spark):
     ok, bad = split_orphans(refs, [("r", parent, "unknown_r")])
     assert sorted(r["r"] or "" for r in ok.collect()) == ["", "known"]
     assert [(r["r"], r["reason"]) for r in bad.collect()] == [("unknown", "unknown_r")]
+
+
+def test_numbering_within_groups_same_either_way(spark):
+    from marketyard.operators.ordering import number_within, number_within_spread
+
+    rows = [("hot" if i % 3 else f"o{i % 5}", f"f{i % 2}", i) for i in range(120)] + [(None, "f0", 500)]
+    df = spark.createDataFrame(rows, "order_id string, source_file string, source_row long")
+    def rows_of(d):
+        return sorted((tuple(r) for r in d.collect()), key=repr)
+
+    fast = rows_of(number_within(df, ["order_id"]))
+    forced = rows_of(number_within(df, ["order_id"], max_group_rows=10))
+    spread = rows_of(number_within_spread(df, ["order_id"]))
+    assert fast == forced == spread
+    hot = sorted(((r[1], r[2]), r[3]) for r in fast if r[0] == "hot")
+    assert [k for _, k in hot] == list(range(1, len(hot) + 1))
