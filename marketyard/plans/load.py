@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -49,15 +49,19 @@ def _new_load_id() -> str:
 def _quarantine(wh: Warehouse, table: str, rejected: DataFrame, load_id: str) -> int:
     """Append rejected rows, tagged with the load, to ``quarantine_<table>``; return their count."""
     path = wh.write_pending(f"quarantine_{table}", rejected.withColumn("load_id", F.lit(load_id)), "delta", load_id)
+    rows = wh.last_rows
     wh.commit(path)
-    return wh.spark.read.parquet(path).count()
+    return rows
 
 
 def upsert_table(wh: Warehouse, table: str, batch: DataFrame, load_id: str) -> None:
-    """Merge ``batch`` (one row per key) into ``table``; commit only if keys stay unique and non-null."""
+    """Merge ``batch`` (one row per key) into ``table``; commit only if keys stay unique and non-null.
+
+    An absent table is created by this first write, with the declared column types.
+    """
     schema, key = WAREHOUSE[table]
-    wh.create_if_absent(table, schema)
-    merged = upsert(wh.read(table), batch.select(*schema.fieldNames()), key)
+    typed = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    merged = upsert(wh.read(table), typed, key) if wh.exists(table) else typed
     path = wh.write_pending(table, merged, "base", load_id)
     check_primary_key(wh.spark.read.parquet(path), key, table)
     wh.commit(path)
@@ -66,38 +70,51 @@ def upsert_table(wh: Warehouse, table: str, batch: DataFrame, load_id: str) -> N
 def append_table(wh: Warehouse, table: str, rows_from_first_key, load_id: str, overwrite: bool = False) -> None:
     """Append rows numbered after the current maximum key (or replace the table when ``overwrite``)."""
     schema, key = WAREHOUSE[table]
-    wh.create_if_absent(table, schema)
     first = 1
-    if not overwrite:
+    if not overwrite and wh.exists(table):
         top = wh.read(table).agg(F.max(key)).first()[0]
         first = (top or 0) + 1
-    rows = rows_from_first_key(first).select(*schema.fieldNames())
-    path = wh.write_pending(table, rows, "base" if overwrite else "delta", load_id)
+    rows = rows_from_first_key(first).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    kind = "base" if overwrite or not wh.exists(table) else "delta"
+    path = wh.write_pending(table, rows, kind, load_id)
     check_primary_key(wh.spark.read.parquet(path), key, table)
     wh.commit(path)
 
 
-def _finish(wh: Warehouse, table: str, source: DataFrame, rejected: int) -> LoadResult:
-    return LoadResult(table, source.count(), len(source.columns), wh.read(table).count(), rejected)
+class _Counted:
+    """A family with its row count observed while the load reads it, so counting costs no extra pass."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.seen = Observation(f"input_{name}_{uuid.uuid4().hex[:6]}")
+        self.df = df.observe(self.seen, F.count(F.lit(1)).alias("rows"))
+        self.columns = len(df.columns)
+
+    @property
+    def rows(self) -> int:
+        return int(self.seen.get["rows"])
+
+
+def _finish(wh: Warehouse, table: str, source: "_Counted", rejected: int) -> LoadResult:
+    return LoadResult(table, source.rows, source.columns, wh.read(table).count(), rejected)
 
 
 def load_dim_product(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
     """Upsert products: latest catalogue row per product_id; price as decimal(10,2)."""
     load_id = load_id or _new_load_id()
-    src = families["product_list"]
-    upsert_table(wh, "dim_product", T.dim_product_rows(src), load_id)
+    src = _Counted(families["product_list"], "product_list")
+    upsert_table(wh, "dim_product", T.dim_product_rows(src.df), load_id)
     return _finish(wh, "dim_product", src, 0)
 
 
 def load_dim_customer(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
     """Upsert customers: latest profile per user with the user's latest card, dates parsed."""
     load_id = load_id or _new_load_id()
-    src = families["user_data"]
-    upsert_table(wh, "dim_customer", T.dim_customer_rows(src, families["user_credit_card"]), load_id)
+    src = _Counted(families["user_data"], "user_data")
+    upsert_table(wh, "dim_customer", T.dim_customer_rows(src.df, families["user_credit_card"]), load_id)
     return _finish(wh, "dim_customer", src, 0)
 
 
-def _load_checked(wh: Warehouse, table: str, src: DataFrame, checked: T.Checked, load_id: str) -> LoadResult:
+def _load_checked(wh: Warehouse, table: str, src: "_Counted", checked: T.Checked, load_id: str) -> LoadResult:
     upsert_table(wh, table, checked.rows, load_id)
     rejected = _quarantine(wh, table, checked.rejected, load_id)
     return _finish(wh, table, src, rejected)
@@ -106,29 +123,29 @@ def _load_checked(wh: Warehouse, table: str, src: DataFrame, checked: T.Checked,
 def load_dim_merchant(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
     """Upsert merchants; rows with an unparseable creation date go to quarantine."""
     load_id = load_id or _new_load_id()
-    src = families["merchant_data"]
-    return _load_checked(wh, "dim_merchant", src, T.dim_merchant_rows(src), load_id)
+    src = _Counted(families["merchant_data"], "merchant_data")
+    return _load_checked(wh, "dim_merchant", src, T.dim_merchant_rows(src.df), load_id)
 
 
 def load_dim_staff(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
     """Upsert staff; rows with an unparseable creation date go to quarantine."""
     load_id = load_id or _new_load_id()
-    src = families["staff_data"]
-    return _load_checked(wh, "dim_staff", src, T.dim_staff_rows(src), load_id)
+    src = _Counted(families["staff_data"], "staff_data")
+    return _load_checked(wh, "dim_staff", src, T.dim_staff_rows(src.df), load_id)
 
 
 def load_dim_campaign(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
     """Upsert campaigns with parsed discounts; null keys and overflowing discounts are skipped and kept aside."""
     load_id = load_id or _new_load_id()
-    src = families["campaign_data"]
-    return _load_checked(wh, "dim_campaign", src, T.dim_campaign_rows(src), load_id)
+    src = _Counted(families["campaign_data"], "campaign_data")
+    return _load_checked(wh, "dim_campaign", src, T.dim_campaign_rows(src.df), load_id)
 
 
 def load_fact_orders(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
     """Upsert orders: latest assignment per order with its latest delay and order details."""
     load_id = load_id or _new_load_id()
-    src = families["order_with_merchant_data"]
-    rows = T.fact_orders_rows(src, families["order_delay"], families["order_data"])
+    src = _Counted(families["order_with_merchant_data"], "order_with_merchant_data")
+    rows = T.fact_orders_rows(src.df, families["order_delay"], families["order_data"])
     upsert_table(wh, "fact_orders", rows, load_id)
     return _finish(wh, "fact_orders", src, 0)
 
@@ -144,13 +161,13 @@ def load_fact_campaign_transactions(
 ) -> LoadResult:
     """Append campaign transactions, checking orders against fact_orders and campaigns against dim_campaign."""
     load_id = load_id or _new_load_id()
-    src = families["transactional_campaign_data"]
+    src = _Counted(families["transactional_campaign_data"], "transactional_campaign_data")
     campaigns = (
         wh.read("dim_campaign").select("campaign_id")
         if wh.exists("dim_campaign")
         else T.dim_campaign_rows(families["campaign_data"]).rows.select("campaign_id")
     )
-    checked = T.campaign_transaction_rows(src, campaigns, _order_keys(wh, families))
+    checked = T.campaign_transaction_rows(src.df, campaigns, _order_keys(wh, families))
     append_table(
         wh, "fact_campaign_transactions",
         lambda first: T.number_campaign_transactions(checked.rows, first), load_id, overwrite,
@@ -168,13 +185,13 @@ def load_fact_line_items(
     pairs every price row of an order with every product row of it.
     """
     load_id = load_id or _new_load_id()
-    src = families["line_item_data_prices"]
+    src = _Counted(families["line_item_data_prices"], "line_item_data_prices")
     products = (
         wh.read("dim_product").select("product_id")
         if wh.exists("dim_product")
         else families["product_list"].select("product_id")
     )
-    pairs = T.line_item_pairs(src, families["line_item_data_products"], pairing)
+    pairs = T.line_item_pairs(src.df, families["line_item_data_products"], pairing)
     checked = T.line_item_rows(pairs, products, _order_keys(wh, families))
     append_table(
         wh, "fact_line_items", lambda first: T.number_line_items(checked.rows, first), load_id, overwrite

@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketyard import fs
@@ -36,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.last_rows = 0
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -71,10 +73,15 @@ class Warehouse:
         return {s.load_id for s in segs}
 
     def write_pending(self, table: str, df: DataFrame, kind: str, load_id: str) -> str:
-        """Write ``df`` as a new segment that is not yet part of the table; return its path."""
+        """Write ``df`` as a new segment that is not yet part of the table; return its path.
+
+        The number of rows written is observed during the write and kept in :attr:`last_rows`.
+        """
         _, top = self._segments(table)
         path = f"{self.path(table)}/{top + 1:08d}-{kind}-{load_id}"
-        df.write.mode("errorifexists").parquet(path)
+        seen = Observation(f"rows_{table}_{top + 1}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.last_rows = int(seen.get["rows"])
         return path
 
     def commit(self, path: str) -> None:
