@@ -109,7 +109,7 @@ def customer_order_summary(star) -> DataFrame:
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
         _zero_money(F.sum("revenue")).alias("revenue"),
     )
-    return agg.withColumn("mean_order_value", (F.col("revenue") / F.col("orders")).cast("double"))
+    return agg.withColumn("mean_order_value", F.col("revenue").cast("double") / F.col("orders"))
 
 
 def top_products_by_type(star, top: int = 5) -> DataFrame:
