@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -82,16 +82,20 @@ def append_table(wh: Warehouse, table: str, rows_from_first_key, load_id: str, o
 
 
 class _Counted:
-    """A family with its row count observed while the load reads it, so counting costs no extra pass."""
+    """A load's main input family and its row count.
+
+    The count is a separate aggregate: an observation on the input would be counted once per use of
+    the input in the executed plans (sampling for range partitioning, orphan splits), which inflates it.
+    """
 
     def __init__(self, df: DataFrame, name: str):
-        self.seen = Observation(f"input_{name}_{uuid.uuid4().hex[:6]}")
-        self.df = df.observe(self.seen, F.count(F.lit(1)).alias("rows"))
+        self.df = df
+        self.name = name
         self.columns = len(df.columns)
 
     @property
     def rows(self) -> int:
-        return int(self.seen.get["rows"])
+        return self.df.count()
 
 
 def _finish(wh: Warehouse, table: str, source: "_Counted", rejected: int) -> LoadResult:
