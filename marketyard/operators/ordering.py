@@ -32,16 +32,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = SO
     return agg.select(*[F.col(f"`{k}`") for k in keys], *[F.col("__latest").getField(c).alias(c) for c in payload])
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = SOURCE_ORDER) -> DataFrame:
-    """One row per key: the first row in ``order`` (the mirror of :func:`latest_per_key`)."""
-    keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    rest = [c for c in payload if c not in order]
-    packed = F.struct(*[F.col(f"`{c}`").alias(c) for c in list(order) + rest])
-    agg = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(packed).alias("__di_first"))
-    return agg.select(*[F.col(f"`{k}`") for k in keys], *[F.col("__di_first").getField(c).alias(c) for c in payload])
-
-
 # Largest group that one task may number with a window; larger groups take the spread-out path.
 MAX_GROUP_ROWS = 1_000_000
 

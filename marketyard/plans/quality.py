@@ -26,7 +26,7 @@ from marketyard.functions import (
     to_money,
 )
 from marketyard.operators.conform import conform_to_schema
-from marketyard.operators.ordering import SOURCE_ORDER, first_per_key, latest_per_key, number_within
+from marketyard.operators.ordering import SOURCE_ORDER, latest_per_key, number_within
 from marketyard.plans.tables import MAX_DISCOUNT
 from marketyard.schemas import FACT_ORDERS
 from marketyard.sources.files import FORMATS, UnknownFormatError
@@ -208,11 +208,20 @@ def family_file_inventory(families: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def product_price_history(products: DataFrame) -> DataFrame:
+    """Products whose priced catalogue rows carry two or more prices, with first and latest price.
+
+    One aggregate per product: first and latest price are the min and max of a struct led by the
+    source order, next to the distinct-price count, so the family is scanned once.
+    """
     priced = products.where(F.col("price").isNotNull() & ~F.isnan("price")).select("product_id", "price", *SRC)
-    first = first_per_key(priced, ["product_id"]).select("product_id", F.col("price").alias("first_price"))
-    last = latest_per_key(priced, ["product_id"]).select("product_id", F.col("price").alias("latest_price"))
-    stats = priced.groupBy("product_id").agg(F.countDistinct("price").alias("distinct_prices"), F.count(F.lit(1)).alias("rows"))
-    out = stats.where(F.col("distinct_prices") >= 2).join(first, "product_id").join(last, "product_id")
+    ordered = F.struct(*SRC, "price")
+    stats = priced.groupBy("product_id").agg(
+        F.countDistinct("price").alias("distinct_prices"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min(ordered).getField("price").alias("first_price"),
+        F.max(ordered).getField("price").alias("latest_price"),
+    )
+    out = stats.where(F.col("distinct_prices") >= 2)
     return out.select(
         "product_id", "first_price", "latest_price", "distinct_prices", "rows",
         F.try_divide(F.lit(100.0) * (F.col("latest_price") - F.col("first_price")), F.col("first_price")).alias("change_pct"),
@@ -257,13 +266,21 @@ def late_order_rows(orders: DataFrame) -> DataFrame:
 
 
 def customer_address_changes(users: DataFrame) -> DataFrame:
+    """Customers whose profile rows carry two or more addresses, with first and latest street and city.
+
+    One aggregate per user, as in :func:`product_price_history`.
+    """
     addr = F.struct("street", "city", "state", "country")
-    stats = users.groupBy("user_id").agg(F.countDistinct(addr).alias("addresses")).where(F.col("addresses") >= 2)
-    cols = users.select("user_id", "street", "city", *SRC)
-    first = first_per_key(cols, ["user_id"]).select("user_id", F.col("street").alias("first_street"), F.col("city").alias("first_city"))
-    last = latest_per_key(cols, ["user_id"]).select("user_id", F.col("street").alias("latest_street"), F.col("city").alias("latest_city"))
-    return stats.join(first, "user_id").join(last, "user_id").select(
-        "user_id", F.col("addresses").cast("bigint"), "first_street", "first_city", "latest_street", "latest_city"
+    ordered = F.struct(*SRC, "street", "city")
+    stats = users.groupBy("user_id").agg(
+        F.countDistinct(addr).alias("addresses"),
+        F.min(ordered).alias("first"),
+        F.max(ordered).alias("latest"),
+    ).where(F.col("addresses") >= 2)
+    return stats.select(
+        "user_id", F.col("addresses").cast("bigint"),
+        F.col("first.street").alias("first_street"), F.col("first.city").alias("first_city"),
+        F.col("latest.street").alias("latest_street"), F.col("latest.city").alias("latest_city"),
     )
 
 
