@@ -8,8 +8,9 @@ pair meets at the minimum depth, while in a crowd only the closest neighbours ar
 partitions, which split a crowd over tasks.
 
 Documents with equal shingle sets are one class throughout. Candidates are confirmed on whole shingle sets:
-first each class with its most frequent neighbour, then all candidates that this leaves in different
-components. So a group of thousands of near copies costs a few comparisons for each member.
+first each class with its most frequent neighbour and with the next ones in two of the orders, which is enough
+to connect a group of near copies, then all candidates that this leaves in different components. So a
+group of thousands of near copies costs a few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from marketyard.session import checkpoint_dir
 
 ORDERS, STEP, DEPTH, MIN_DEPTH = 32, 4, 8, 3
 #: Neighbours compared on each side in each order.
-REACH = 4
+REACH = 2
+#: Orders whose direct neighbours are confirmed first.
+LEADING = 2
 _SEEDS = mix(np.arange(1, 2 * ORDERS * STEP + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -86,9 +89,9 @@ def _describer(size: int):
 
 
 def _neighbour_finder(percent: int):
-    def pairs(block: dict[str, np.ndarray], fresh: int) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(block: dict[str, np.ndarray], fresh: int) -> pa.RecordBatch:
         """Candidates among sorted rows; at least one of a pair is at ``fresh`` or after."""
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        a, b, leads = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
         for far in range(1, REACH + 1):
             left = np.arange(max(0, fresh - far), len(block["id"]) - far)
             right = left + far
@@ -97,8 +100,10 @@ def _neighbour_finder(percent: int):
             good &= (block["label"][left, :MIN_DEPTH] == block["label"][right, :MIN_DEPTH]).all(axis=1)
             a.append(block["id"][left[good]])
             b.append(block["id"][right[good]])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return np.minimum(a, b), np.maximum(a, b)
+            leads.append((block["order"][left[good]] < LEADING) & (far == 1))
+        a, b, leads = np.concatenate(a), np.concatenate(b), np.concatenate(leads)
+        none = [pa.nulls(len(a), f.type) for f in list(_FOUND)[3:]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(leads), *none], schema=_FOUND)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs as (a, b); also the outermost rows of the partition, which may have neighbours in the next ones."""
@@ -114,8 +119,7 @@ def _neighbour_finder(percent: int):
             if last is not None:
                 fresh = len(last["id"])
                 block = {k: np.concatenate([last[k], block[k]]) for k in block}
-            a, b = pairs(block, fresh)
-            yield _edge_batch(a, b)
+            yield pairs(block, fresh)
             yield outer
             last = {k: v[-REACH:] for k, v in block.items()}
         if last is not None:
@@ -124,12 +128,7 @@ def _neighbour_finder(percent: int):
     return find
 
 
-_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("order", pa.int32()), ("label", pa.binary()), ("id", pa.int64()), ("size", pa.int64())])
-
-
-def _edge_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    none = [pa.nulls(len(a), f.type) for f in list(_FOUND)[2:]]
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), *none], schema=_FOUND)
+_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("leads", pa.bool_()), ("order", pa.int32()), ("label", pa.binary()), ("id", pa.int64()), ("size", pa.int64())])
 
 
 def _rows(block: dict[str, np.ndarray], low: int, high: int) -> pa.RecordBatch:
@@ -137,7 +136,7 @@ def _rows(block: dict[str, np.ndarray], low: int, high: int) -> pa.RecordBatch:
     n = len(part["id"])
     labels = pa.array([x.tobytes() for x in part["label"]], pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(part["order"], pa.int32()), labels, pa.array(part["id"], pa.int64()), pa.array(part["size"], pa.int64())],
+        [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.bool_()), pa.array(part["order"], pa.int32()), labels, pa.array(part["id"], pa.int64()), pa.array(part["size"], pa.int64())],
         schema=_FOUND,
     )
 
@@ -180,11 +179,13 @@ def group_near_duplicates(
     twice = F.concat("signature", "signature")
     orders = classes.select("id", "size", twice.alias("twice"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order"))
     orders = orders.select("order", F.expr(f"substring(twice, order * {2 * STEP} + 1, {2 * DEPTH})").alias("label"), "id", "size")
-    schema = "a long, b long, order int, label binary, id long, size long"
+    schema = "a long, b long, leads boolean, order int, label binary, id long, size long"
     find = _neighbour_finder(percent)
-    found = orders.repartitionByRange("order", "label", "id").sortWithinPartitions("order", "label", "id").mapInArrow(find, schema).checkpoint()
-    outer = found.where("a IS NULL").select("order", "label", "id", "size").distinct().coalesce(1).sortWithinPartitions("order", "label", "id")
-    pairs = found.unionByName(outer.mapInArrow(find, schema)).where("a != b").groupBy("a", "b").agg(F.count("*").alias("orders")).checkpoint()
+    found = orders.repartitionByRange("order", "label", "id").sortWithinPartitions("order", "label", "id").mapInArrow(find, schema)
+    found = found.groupBy("a", "b", "order", "label", "id", "size").agg(F.count("*").alias("orders"), F.max("leads").alias("leads")).checkpoint()
+    outer = found.where("a IS NULL").select("order", "label", "id", "size").coalesce(1).sortWithinPartitions("order", "label", "id")
+    across = outer.mapInArrow(find, schema).select("a", "b", F.lit(1).cast("long").alias("orders"), "leads")
+    pairs = found.select("a", "b", "orders", "leads").unionByName(across).where("a != b")
 
     def confirmed(some: DataFrame) -> DataFrame:
         joined = some.select("a", "b").join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
@@ -192,14 +193,15 @@ def group_near_duplicates(
         return joined.mapInArrow(_confirmer(shingle_words, percent), "a long, b long").distinct().checkpoint()
 
     both_ways = pairs.select("a", "b", "orders", F.explode(F.array("a", "b")).alias("id"))
-    closest = both_ways.groupBy("id").agg(F.max(F.struct("orders", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
+    closest = both_ways.groupBy("id").agg(F.max(F.struct("orders", "a", "b")).alias("best")).select("best.a", "best.b")
+    closest = closest.unionByName(pairs.where("leads").select("a", "b")).distinct().checkpoint()
     links = confirmed(closest)
     parts = connected_components(links)
     apart = pairs
     for end in ("a", "b"):
         apart = apart.join(parts.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    parts = connected_components(links.unionByName(confirmed(apart.join(closest, ["a", "b"], "left_anti"))))
+    parts = connected_components(links.unionByName(confirmed(apart.select("a", "b").distinct().join(closest, ["a", "b"], "left_anti"))))
 
     named = classes.select("digest", F.col("id").alias("node")).join(parts, "node", "left")
     named = named.select("digest", F.coalesce("component", "node").alias("component"))

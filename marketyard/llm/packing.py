@@ -126,5 +126,5 @@ def pack_documents(
     pieces = rows.mapInArrow(_cutter(definition, length, end_id), schema).checkpoint()
     groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
     capacity = (float(length), float(max_documents or length), float(max_attention or length**2))
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))).repartition(groups, "group")
     return dealt.groupBy("group").applyInArrow(_packer(capacity, weights, rule), schema + ", sequence_id long, offset long")
