@@ -65,7 +65,7 @@ def extract_marketing(spark: SparkSession, root: str) -> DataFrame:
 def extract_line_items(spark: SparkSession, root: str) -> DataFrame:
     """The staged order_product_list: total quantity per order line group, with its sorted position."""
     df = _staged(spark, root, E.extract_line_items, "order_product_list")
-    return df.select("order_id", "product_id", "product_name", "price", "quantity", "row_index")
+    return df.select("order_id", "product_id", "product_name", "price", "quantity", "row_index").orderBy("row_index")
 
 
 def extract_orders(spark: SparkSession, root: str) -> DataFrame:

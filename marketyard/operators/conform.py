@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Names a blank header becomes in common writers and readers: pandas, Spark and pandas' index.
-_INDEX_PREFIXES = ("Unnamed", "_c0", "__index_level_")
+# Names a blank header becomes in common readers and writers: Spark, pandas, and pandas' index.
+_INDEX_NAMES = re.compile(r"|_c\d+|Unnamed: ?\d+(_level_\d+)?|__index_level_\d+__")
 
 
 def drop_index_columns(df: DataFrame) -> DataFrame:
     """Drop columns that are exported row indexes: blank headers and pandas index columns."""
-    keep = [c for c in df.columns if c != "" and not c.startswith(_INDEX_PREFIXES)]
+    keep = [c for c in df.columns if not _INDEX_NAMES.fullmatch(c)]
     return df.select(*[F.col(f"`{c}`") for c in keep])
 
 

@@ -32,46 +32,10 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = SO
     return agg.select(*[F.col(f"`{k}`") for k in keys], *[F.col("__latest").getField(c).alias(c) for c in payload])
 
 
-# Largest group that one task may number with a window; larger groups take the spread-out path.
-MAX_GROUP_ROWS = 1_000_000
-
-
-def number_within(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str] = SOURCE_ORDER,
-    name: str = "k",
-    max_group_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Number the rows of each group 1, 2, ... in ``order``.
-
-    A window partitioned by the group sorts each group in one task. That is the fast way when groups
-    are bounded, so the size of the largest group is checked first (one aggregate over the group
-    columns). When a group exceeds ``max_group_rows``, rows are numbered by :func:`number_within_spread`
-    instead, which never puts a group in one task.
-    """
-    group, order = list(group), list(order)
-    biggest = df.groupBy(*group).count().agg(F.max("count")).first()[0]
-    if biggest is None or biggest <= max_group_rows:
-        w = Window.partitionBy(*group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
-    return number_within_spread(df, group, order, name)
-
-
-def number_within_spread(df: DataFrame, group: Sequence[str], order: Sequence[str] = SOURCE_ORDER, name: str = "k") -> DataFrame:
-    """Number rows within groups without gathering a group in one task.
-
-    Every row gets its dense position in the global order (group, order), which range partitioning
-    spreads over many tasks however large a group is, minus the position of its group's first row,
-    found by a plain aggregate and joined back by group.
-    """
-    group, order = list(group), list(order)
-    positioned = dense_index(df, [F.col(c) for c in group + order], "__nw_pos")
-    firsts = positioned.groupBy(*group).agg(F.min("__nw_pos").alias("__nw_first"))
-    firsts = firsts.select(*[F.col(c).alias(f"__nw_g{i}") for i, c in enumerate(group)], "__nw_first")
-    joined = positioned.join(firsts, [positioned[c].eqNullSafe(firsts[f"__nw_g{i}"]) for i, c in enumerate(group)])
-    k = (F.col("__nw_pos") - F.col("__nw_first") + 1).cast("int").alias(name)
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns], k)
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str] = SOURCE_ORDER, name: str = "k") -> DataFrame:
+    """Number the rows of each group 1, 2, ... in ``order``."""
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(w))
 
 
 def dense_index(

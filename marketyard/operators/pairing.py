@@ -6,7 +6,7 @@ order, the k-th price row and the k-th product row in source order are the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketyard.functions import int_from_digits, nan_to_null
@@ -21,14 +21,21 @@ def clean_price_feed(prices: DataFrame) -> DataFrame:
 def pair_by_order(prices: DataFrame, products: DataFrame) -> DataFrame:
     """One row per price row with the product row at the same position k within its order.
 
-    An unmatched price row keeps null product columns; a product row with no price row k is dropped.
-    Output: the price columns, ``k`` and ``product_id``, ``product_name``.
+    An unmatched price row keeps null product columns; a product row with no price row k is dropped, and
+    rows without an order pair with nothing. Output: the price columns, ``k`` and ``product_id``, ``product_name``.
+
+    Both feeds are shuffled once, together and by order; numbering and pairing then sort within orders.
     """
-    p = number_within(prices, ["order_id"], SOURCE_ORDER, "k")
-    q = number_within(
-        products.select("order_id", "product_id", "product_name", *SOURCE_ORDER), ["order_id"], SOURCE_ORDER, "k"
-    ).select("order_id", "k", "product_id", "product_name")
-    return p.join(q, ["order_id", "k"], "left")
+    named = F.struct(*[F.col(f"`{c}`").alias(c) for c in prices.columns])
+    sold = F.struct("product_id", "product_name")
+    p = prices.select("order_id", *SOURCE_ORDER, F.lit(0).alias("feed"), named.alias("line"))
+    q = products.select("order_id", *SOURCE_ORDER, F.lit(1).alias("feed"), sold.alias("product"))
+    both = p.unionByName(q, allowMissingColumns=True).repartition("order_id")
+    numbered = number_within(both, ["order_id", "feed"])
+    at_k = Window.partitionBy("order_id").orderBy("k", "feed")
+    same = (F.lead("k").over(at_k) == F.col("k")) & F.col("order_id").isNotNull()
+    paired = numbered.withColumn("sold", F.when(same, F.lead("product").over(at_k))).where("feed = 0")
+    return paired.select("line.*", "k", "sold.product_id", "sold.product_name")
 
 
 def pair_cross_by_order(prices: DataFrame, products: DataFrame) -> DataFrame:

@@ -47,7 +47,13 @@ def _new_load_id() -> str:
 
 
 def _quarantine(wh: Warehouse, table: str, rejected: DataFrame, load_id: str) -> int:
-    """Append rejected rows, tagged with the load, to ``quarantine_<table>``; return their count."""
+    """Append rejected rows, tagged with the load, to ``quarantine_<table>``; return their count.
+
+    Loads do this before they commit their table, so a load that stops in between is run again and none of its
+    rejected rows is lost. The second time they are only counted.
+    """
+    if load_id in wh.completed_loads(f"quarantine_{table}"):
+        return wh.read(f"quarantine_{table}").where(F.col("load_id") == load_id).count()
     path = wh.write_pending(f"quarantine_{table}", rejected.withColumn("load_id", F.lit(load_id)), "delta", load_id)
     rows = wh.last_rows
     wh.commit(path)
@@ -119,8 +125,8 @@ def load_dim_customer(wh: Warehouse, families, load_id: str | None = None) -> Lo
 
 
 def _load_checked(wh: Warehouse, table: str, src: "_Counted", checked: T.Checked, load_id: str) -> LoadResult:
-    upsert_table(wh, table, checked.rows, load_id)
     rejected = _quarantine(wh, table, checked.rejected, load_id)
+    upsert_table(wh, table, checked.rows, load_id)
     return _finish(wh, table, src, rejected)
 
 
@@ -172,11 +178,11 @@ def load_fact_campaign_transactions(
         else T.dim_campaign_rows(families["campaign_data"]).rows.select("campaign_id")
     )
     checked = T.campaign_transaction_rows(src.df, campaigns, _order_keys(wh, families))
+    rejected = _quarantine(wh, "fact_campaign_transactions", checked.rejected, load_id)
     append_table(
         wh, "fact_campaign_transactions",
         lambda first: T.number_campaign_transactions(checked.rows, first), load_id, overwrite,
     )
-    rejected = _quarantine(wh, "fact_campaign_transactions", checked.rejected, load_id)
     return _finish(wh, "fact_campaign_transactions", src, rejected)
 
 
@@ -197,10 +203,10 @@ def load_fact_line_items(
     )
     pairs = T.line_item_pairs(src.df, families["line_item_data_products"], pairing)
     checked = T.line_item_rows(pairs, products, _order_keys(wh, families))
+    rejected = _quarantine(wh, "fact_line_items", checked.rejected, load_id)
     append_table(
         wh, "fact_line_items", lambda first: T.number_line_items(checked.rows, first), load_id, overwrite
     )
-    rejected = _quarantine(wh, "fact_line_items", checked.rejected, load_id)
     return _finish(wh, "fact_line_items", src, rejected)
 
 

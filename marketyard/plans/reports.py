@@ -287,7 +287,7 @@ def shared_card_numbers(cards: DataFrame) -> DataFrame:
     )
 
 
-def link_customers_by_shared_card(users: DataFrame, cards: DataFrame, max_rounds: int = 100) -> DataFrame:
+def link_customers_by_shared_card(users: DataFrame, cards: DataFrame) -> DataFrame:
     """Households: users connected directly or through others by a shared card number.
 
     Minimum-label propagation over the user-card graph: each round a card takes the smallest label
@@ -304,7 +304,7 @@ def link_customers_by_shared_card(users: DataFrame, cards: DataFrame, max_rounds
     )
     people = users.select("user_id").unionByName(cards.select("user_id")).where(F.col("user_id").isNotNull()).distinct()
     labels = people.select("user_id", F.col("user_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         card_label = edges.join(labels, "user_id").groupBy("card").agg(F.min("label").alias("card_label"))
         offered = edges.join(card_label, "card").groupBy("user_id").agg(F.min("card_label").alias("offer"))
         nxt = (
@@ -316,7 +316,5 @@ def link_customers_by_shared_card(users: DataFrame, cards: DataFrame, max_rounds
         labels = nxt.drop("moved")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"households did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("household_id"), "household_size")

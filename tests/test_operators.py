@@ -77,17 +77,25 @@ def test_primary_key_and_orphans(spark):
     assert [(r["r"], r["reason"]) for r in bad.collect()] == [("unknown", "unknown_r")]
 
 
-def test_numbering_within_groups_same_either_way(spark):
-    from marketyard.operators.ordering import number_within, number_within_spread
+def test_numbering_within_groups(spark):
+    from marketyard.operators.ordering import number_within
 
     rows = [("hot" if i % 3 else f"o{i % 5}", f"f{i % 2}", i) for i in range(120)] + [(None, "f0", 500)]
     df = spark.createDataFrame(rows, "order_id string, source_file string, source_row long")
-    def rows_of(d):
-        return sorted((tuple(r) for r in d.collect()), key=repr)
-
-    fast = rows_of(number_within(df, ["order_id"]))
-    forced = rows_of(number_within(df, ["order_id"], max_group_rows=10))
-    spread = rows_of(number_within_spread(df, ["order_id"]))
-    assert fast == forced == spread
-    hot = sorted(((r[1], r[2]), r[3]) for r in fast if r[0] == "hot")
+    hot = sorted(((r["source_file"], r["source_row"]), r["k"]) for r in number_within(df, ["order_id"]).collect() if r["order_id"] == "hot")
     assert [k for _, k in hot] == list(range(1, len(hot) + 1))
+
+
+def test_pairing_shuffles_both_feeds_once(spark):
+    p = spark.createDataFrame([("o1", 1.0, "6", "f", 0)], "order_id string, price double, quantity string, source_file string, source_row long")
+    q = spark.createDataFrame([("o1", "p1", "n", "f", 0)], "order_id string, product_id string, product_name string, source_file string, source_row long")
+    pairs = pair_by_order(p, q)
+    assert pairs._jdf.queryExecution().toString().split("== Physical Plan ==")[1].count("Exchange hashpartitioning") == 1
+    assert [(r["k"], r["product_id"]) for r in pairs.collect()] == [(1, "p1")]
+
+
+def test_only_generated_header_names_are_index_columns(spark):
+    from marketyard.operators.conform import drop_index_columns
+
+    df = spark.createDataFrame([(1, 2, 3, 4)], "_c0de int, _c1 int, `Unnamed: 0` int, a int")
+    assert drop_index_columns(df).columns == ["_c0de", "a"]
