@@ -24,6 +24,8 @@ from marketyard.llm.columns import col, packed, unpacked
 from marketyard.llm.words import column_sums, find_words, mix, text_slices
 
 BUCKETS, WIDTH, EPOCHS, RATE = 1 << 16, 16, 12, 0.5
+#: Subwords take about a hundred times the memory of their text, so texts are read in small slices.
+READ_BYTES = 1 << 19
 #: Share of held-back texts that may be rejected although they were read correctly.
 REJECTED = 0.001
 UNKNOWN = "und"
@@ -71,8 +73,10 @@ def train_language_model(texts: list[str], labels: list[str], seed: int = 0) ->
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     truth = np.array([languages.index(x) for x in labels])
-    buckets, first = _subwords(pa.array(texts, pa.string()))
-    bags = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(first, first[1:])]
+    bags = []
+    for _, some in text_slices(pa.array(texts, pa.string()), READ_BYTES):
+        buckets, first = _subwords(some)
+        bags += [tuple(x.astype(np.int32) for x in np.unique(buckets[a:b], return_counts=True)) for a, b in zip(first, first[1:])]
     usable = np.array([i for i, (x, _) in enumerate(bags) if len(x)], np.int64)
     held = rng.permutation(usable)[: len(usable) // 5]
     train = np.setdiff1d(usable, held)
@@ -124,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            for low, texts in text_slices(batch.column("text")):
+            for low, texts in text_slices(batch.column("text"), READ_BYTES):
                 buckets, first = _subwords(texts)
                 sums = column_sums(model.logits[buckets], first) / np.maximum(np.diff(first), 1)[:, None]
                 chances = _softmax((sums + model.bias) / model.temperature)

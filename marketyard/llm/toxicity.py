@@ -41,9 +41,11 @@ def terms_of(word: str) -> set[str]:
 
 def learn_lexicon(texts: list[str], toxic: np.ndarray) -> dict[str, int]:
     """Terms that mark toxic texts, strong ones as 2 and weak ones as 1."""
-    counts = Counter(), Counter()
-    for text, label in zip(texts, toxic.tolist()):
-        counts[label].update(set().union(*map(terms_of, set(text.split()))))
+    counts: tuple[Counter, Counter] = Counter(), Counter()
+    for text, _ in filter(lambda x: x[1], zip(texts, toxic)):
+        counts[1].update(set().union(*map(terms_of, set(text.split()))))
+    for text, _ in filter(lambda x: not x[1], zip(texts, toxic)):
+        counts[0].update(counts[1].keys() & set().union(*map(terms_of, set(text.split()))))
     many, total = int(toxic.sum()), len(texts)
     found = {}
     for term, a in counts[1].items():
@@ -165,7 +167,8 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, seed: int = 0) ->
     for side in (0, 1):
         mine, other = np.flatnonzero(half == side), np.flatnonzero(half != side)
         table = WordTable(word_marks(learn_lexicon([texts[i] for i in other], labels[other])))
-        x[mine] = text_features(pa.array([texts[i] for i in mine], pa.string()), table)
+        for low, some in text_slices(pa.array([texts[i] for i in mine], pa.string())):
+            x[mine[low : low + len(some)]] = text_features(some, table)
     fold = np.random.default_rng(seed + 1).permutation(len(texts)) % 4
     held = np.zeros(len(texts))
     for k in range(4):

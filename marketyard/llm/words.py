@@ -68,22 +68,22 @@ class Words:
         return h
 
 
-def text_slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a text column into runs of documents of about SLICE_BYTES each, with the index of their first."""
+def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a text column into runs of documents of about ``size`` bytes each, with the index of their first."""
     at = 0
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         if not len(chunk):
             continue
-        for low, high in bounded_runs(_offsets(chunk)):
+        for low, high in bounded_runs(_offsets(chunk), size):
             yield at + low, chunk.slice(low, high - low)
         at += len(chunk)
 
 
-def bounded_runs(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut rows into runs of about SLICE_BYTES each; ``offsets`` has where each row starts, and the end."""
+def bounded_runs(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs of about ``size`` bytes each; ``offsets`` has where each row starts, and the end."""
     low = 0
     while low < len(offsets) - 1:
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         yield low, high
         low = high
 
