@@ -15,7 +15,7 @@ from marketyard.functions.text import (
 )
 from marketyard.functions.timestamps import add_days, parse_timestamp
 from marketyard.functions.flags import flag_strict, flag_truthy
-from marketyard.functions.money import nan_to_null, to_money
+from marketyard.functions.money import money_overflows, nan_to_null, to_money
 
 __all__ = [
     "MISSING_TOKENS",
@@ -26,6 +26,7 @@ __all__ = [
     "flag_truthy",
     "int_from_digits",
     "is_missing_token",
+    "money_overflows",
     "nan_to_null",
     "null_if_missing",
     "parse_percent",

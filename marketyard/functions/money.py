@@ -15,7 +15,12 @@ def nan_to_null(c: Column | str) -> Column:
 def to_money(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Cast a double to ``decimal(precision, scale)``, rounding half up on its shortest text form.
 
-    So 1.005 becomes 1.01. NaN, null and values that overflow the type give null; callers that must
-    reject overflowing rows compare the double with the type's limit first.
+    So 1.005 becomes 1.01. NaN, null and values that overflow the type give null; ``money_overflows`` tells
+    the last from the others.
     """
     return nan_to_null(c).try_cast(f"decimal({precision},{scale})")
+
+
+def money_overflows(c: Column | str, precision: int = 10, scale: int = 2) -> Column:
+    """Whether a value is present but too large for ``decimal(precision, scale)``; never null."""
+    return nan_to_null(c).isNotNull() & to_money(c, precision, scale).isNull()

@@ -288,6 +288,20 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_order_value_quantiles(_star(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return R.products_bought_together(_star(spark, root))
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that the loads of a new warehouse reject, with the reason."""
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    fam = _families(spark, root)
+    L.load_dimensions(wh, fam)
+    L.load_facts(wh, fam)
+    return L.quarantine_report(wh)
+
+
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Products selling at least one percent of all units, with their units."""
     fam = _families(spark, root)

@@ -45,9 +45,22 @@ def conform_to_schema(
 
 
 def rename_drop_columns(df: DataFrame, renames: dict[str, str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
-    """Rename columns by ``renames`` (absent names are ignored) and drop the columns in ``drop``."""
-    present = {k: v for k, v in (renames or {}).items() if k in df.columns and k != v}
-    out = df.withColumnsRenamed(present) if present else df
+    """Rename columns by ``renames`` (absent names are ignored) and drop the columns in ``drop``.
+
+    Where old and new name are both there, as when only some files of a family use the old one, the old column
+    fills the new one's nulls; columns of different types meet as text.
+    """
+    out = df
+    for old, new in (renames or {}).items():
+        if old not in out.columns or old == new:
+            continue
+        if new not in out.columns:
+            out = out.withColumnRenamed(old, new)
+            continue
+        a, b = F.col(f"`{new}`"), F.col(f"`{old}`")
+        if out.schema[new].dataType != out.schema[old].dataType:
+            a, b = a.cast("string"), b.cast("string")
+        out = out.withColumn(new, F.coalesce(a, b)).drop(old)
     gone = [c for c in drop if c in out.columns]
     return out.drop(*gone) if gone else out
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,7 @@ def split_orphans(
     df: DataFrame,
     references: Sequence[tuple[str, DataFrame, str]],
     reason: str = "reason",
+    faults: Sequence[tuple[Column, str]] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose references resolve and those that dangle.
 
@@ -37,7 +38,7 @@ def split_orphans(
     values. A non-null value absent from its parent dangles; null references pass. Each check is a
     left join to the distinct parent keys (planned as a broadcast when the parent is small enough at
     run time, else a shuffle join), and the rejected rows carry the labels of the failing
-    references joined by ``','``.
+    references joined by ``','``. ``faults`` lists further conditions that reject a row, with their labels.
     """
     flagged = df
     flags = []
@@ -47,7 +48,7 @@ def split_orphans(
         keys = keys.withColumn(marker, F.lit(True))
         flagged = flagged.join(keys, flagged[column] == keys[f"__ref_{i}"], "left").drop(f"__ref_{i}")
         flags.append((F.col(column).isNotNull() & F.col(marker).isNull(), label, marker))
-    reasons = F.concat_ws(",", *[F.when(cond, F.lit(label)) for cond, label, _ in flags])
+    reasons = F.concat_ws(",", *[F.when(cond, F.lit(label)) for cond, label in [f[:2] for f in flags] + list(faults)])
     flagged = flagged.withColumn(reason, F.when(reasons != "", reasons)).drop(*[m for _, _, m in flags])
     accepted = flagged.where(F.col(reason).isNull()).drop(reason)
     rejected = flagged.where(F.col(reason).isNotNull())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,11 +110,11 @@ def _finish(wh: Warehouse, table: str, source: "_Counted", rejected: int) -> Loa
 
 
 def load_dim_product(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
-    """Upsert products: latest catalogue row per product_id; price as decimal(10,2)."""
+    """Upsert products: latest catalogue row per product_id; rows with a price beyond decimal(10,2) are kept aside."""
     load_id = load_id or _new_load_id()
     src = _Counted(families["product_list"], "product_list")
-    upsert_table(wh, "dim_product", T.dim_product_rows(src.df), load_id)
-    return _finish(wh, "dim_product", src, 0)
+    checked = T.Checked(T.dim_product_rows(src.df), T.product_rejects(src.df))
+    return _load_checked(wh, "dim_product", src, checked, load_id)
 
 
 def load_dim_customer(wh: Warehouse, families, load_id: str | None = None) -> LoadResult:
@@ -271,6 +272,32 @@ def table_report(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, TABLE_REPORT_SCHEMA)
 
 
+# Loads that can reject rows, with the first column of the input rows they reject.
+QUARANTINED = {
+    "dim_product": "product_id",
+    "dim_merchant": "merchant_id",
+    "dim_staff": "staff_id",
+    "dim_campaign": "campaign_id",
+    "fact_campaign_transactions": "order_id",
+    "fact_line_items": "order_id",
+}
+
+
+def quarantine_report(wh: Warehouse) -> DataFrame:
+    """Every row that any load rejected: the table it was meant for, its place in the source, key, first reason and load id."""
+    kept = [
+        wh.read(f"quarantine_{table}").select(
+            F.lit(table).alias("table_name"), "source_file", "source_row", F.col(key).alias("key_value"),
+            F.substring_index("reason", ",", 1).alias("reason"), "load_id",
+        )
+        for table, key in QUARANTINED.items()
+        if wh.exists(f"quarantine_{table}")
+    ]
+    if not kept:
+        raise FileNotFoundError(f"no load has run under {wh.root}")
+    return reduce(DataFrame.unionByName, kept)
+
+
 def row_counts(wh: Warehouse) -> dict[str, int]:
     return {t: wh.read(t).count() for t in ALL_TABLES}
 

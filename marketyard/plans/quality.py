@@ -23,6 +23,7 @@ from marketyard.functions import (
     null_if_missing,
     parse_percent,
     parse_timestamp,
+    money_overflows,
     to_money,
 )
 from marketyard.operators.conform import conform_to_schema
@@ -82,7 +83,9 @@ def conform_assignments_to_fact_orders(assignments: DataFrame) -> DataFrame:
 
 
 def cast_prices_to_decimal(prices: DataFrame) -> DataFrame:
-    return prices.select(*SRC, F.col("price").alias("price_in"), to_money("price").alias("price"))
+    """Each line's price as the warehouse stores it; rows with a price too large for it are left out."""
+    fitting = prices.where(~money_overflows("price"))
+    return fitting.select(*SRC, F.col("price").alias("price_in"), to_money("price").alias("price"))
 
 
 # ---------------------------------------------------------------- family profiles

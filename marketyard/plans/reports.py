@@ -258,13 +258,33 @@ def approx_top_products(pairs: DataFrame, share: float = 0.01) -> DataFrame:
     per-product table.
     """
     per_product = pairs.groupBy("product_id").agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
-    total = F.sum("units").over(Window.partitionBy(F.lit(1)))
-    with_total = per_product.withColumn("__n", total)
-    return with_total.where(F.col("product_id").isNotNull() & (F.col("units") >= F.col("__n") * share)).select(
+    total = per_product.agg(F.sum("units")).scalar()
+    return per_product.where(F.col("product_id").isNotNull() & (F.col("units") >= total * share)).select(
         "product_id", F.col("units").cast("bigint").alias("units_estimate")
     )
 
 
+def products_bought_together(star) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than by chance (lift).
+
+    A product counts once an order. Lift is orders with both, times all orders, over the product of both
+    products' orders; 1 is what chance would give.
+    """
+    held = star.line_items.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    one, other = (held.select("order_id", F.col("product_id").alias(n)) for n in ("product_a", "product_b"))
+    both = one.join(other, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_both")
+    )
+    alone = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    of_a, of_b = (alone.select(F.col("product_id").alias(f"product_{n}"), F.col("orders").alias(f"orders_{n}")) for n in "ab")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    all_orders = held.agg(F.countDistinct("order_id")).scalar()
+    return both.join(of_a, "product_a").join(of_b, "product_b").select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b",
+        (F.col("orders_both").cast("double") * all_orders / chance).alias("lift"),
+    )
+
+
 def sample_orders_for_audit(star, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each order independently with probability ``fraction``, decided by a seeded hash of its id.
 

@@ -25,6 +25,7 @@ from marketyard.functions import (
     add_days,
     flag_strict,
     int_from_digits,
+    money_overflows,
     null_if_missing,
     parse_percent,
     parse_timestamp,
@@ -49,6 +50,8 @@ from marketyard.schemas import (
 PARTY_MISSING_TOKENS = ("N/A", "NaT", "NULL", "NaN", "None")
 # Delay exports that name the column delay_minutes carry the same day counts; the name is mapped, not the unit.
 DELAY_RENAMES = {"delay_minutes": "delay_in_days"}
+# Older order exports name the date of the order this way.
+ORDER_RENAMES = {"order_date": "transaction_date"}
 # The largest discount that decimal(5,2) holds.
 MAX_DISCOUNT = 999.99
 
@@ -72,15 +75,25 @@ def _project(df: DataFrame, schema, exprs: dict[str, Column]) -> DataFrame:
 
 
 def dim_product_rows(product_list: DataFrame) -> DataFrame:
-    """One row per product_id: its latest catalogue row; price NaN or null as null, else decimal(10,2)."""
+    """One row per product_id: its latest catalogue row; price NaN or null as null, else decimal(10,2).
+
+    Rows with a price beyond decimal(10,2) are left out; ``product_rejects`` lists them.
+    """
     latest = latest_per_key(
-        product_list.select("product_id", "product_name", optional(product_list, "product_type").alias("product_type"),
+        product_list.where(~money_overflows("price")).select("product_id", "product_name", optional(product_list, "product_type").alias("product_type"),
                             "price", *SOURCE_ORDER),
         ["product_id"],
     )
     return _project(latest.where(F.col("product_id").isNotNull()), DIM_PRODUCT, {"price": to_money("price")})
 
 
+def product_rejects(product_list: DataFrame) -> DataFrame:
+    """Catalogue rows whose price the dimension cannot hold."""
+    return product_list.where(money_overflows("price")).select(
+        *SOURCE_ORDER, "product_id", "price", F.lit("price_overflow").alias("reason")
+    )
+
+
 def dim_customer_rows(user_data: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per user_id of the profiles: latest profile with the user's latest card.
 
@@ -190,6 +203,7 @@ def fact_orders_rows(
         ["order_id"],
     ).drop(*SOURCE_ORDER)
     delays = rename_drop_columns(delays, delay_renames)
+    orders = rename_drop_columns(orders, ORDER_RENAMES)
     d = latest_per_key(
         delays.select("order_id", optional(delays, "delay_in_days", "bigint").alias("delay_in_days"), *SOURCE_ORDER),
         ["order_id"],
@@ -256,7 +270,8 @@ def line_item_pairs(prices: DataFrame, products: DataFrame, pairing: str = "posi
 
     ``pairing="position"`` pairs the k-th price row with the k-th product row of each order;
     ``pairing="order_id"`` pairs every price row of an order with every product row of it (the
-    join on the order alone). The ordering columns (``k`` or ``i``, ``j``) are kept.
+    join on the order alone). The ordering columns (``k`` or ``i``, ``j``) and the place of the price
+    row in its source are kept; ``price_overflow`` marks prices beyond the type.
     """
     cleaned = clean_price_feed(prices.select("order_id", "price", "quantity", *SOURCE_ORDER))
     if pairing == "position":
@@ -269,18 +284,20 @@ def line_item_pairs(prices: DataFrame, products: DataFrame, pairing: str = "posi
         raise ValueError(f"unknown pairing {pairing!r}")
     return pairs.select(
         "order_id", *order_cols, "product_id",
-        F.col("price").try_cast("decimal(10,2)").alias("price"),
+        to_money("price").alias("price"),
         F.col("quantity").cast("int").alias("quantity"),
+        money_overflows("price").alias("price_overflow"), *SOURCE_ORDER,
     )
 
 
 def line_item_rows(pairs: DataFrame, product_keys: DataFrame, known_orders: DataFrame) -> Checked:
-    """Split paired lines into loadable lines and orphans (unknown product or order)."""
+    """Split paired lines into loadable lines and those with an unknown order or product or too large a price."""
     accepted, rejected = split_orphans(
         pairs,
-        [("product_id", product_keys, "unknown_product"), ("order_id", known_orders, "unknown_order")],
+        [("order_id", known_orders, "unknown_order"), ("product_id", product_keys, "unknown_product")],
+        faults=[(F.col("price_overflow"), "price_overflow")],
     )
-    return Checked(accepted, rejected)
+    return Checked(accepted.drop("price_overflow", *SOURCE_ORDER), rejected.drop("price_overflow"))
 
 
 def number_line_items(accepted: DataFrame, first_key: int = 1) -> DataFrame:

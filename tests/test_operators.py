@@ -99,3 +99,29 @@ def test_only_generated_header_names_are_index_columns(spark):
 
     df = spark.createDataFrame([(1, 2, 3, 4)], "_c0de int, _c1 int, `Unnamed: 0` int, a int")
     assert drop_index_columns(df).columns == ["_c0de", "a"]
+
+
+def test_renamed_column_fills_the_new_one(spark):
+    from marketyard.operators.conform import rename_drop_columns
+
+    both = spark.createDataFrame([(1, None, "2"), (2, 5, None), (3, None, None)], "id int, days bigint, old_days string")
+    got = rename_drop_columns(both, {"old_days": "days", "absent": "days"})
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "2"), (2, "5"), (3, None)]
+
+
+def test_too_large_prices_are_rejected(spark):
+    from marketyard.plans.tables import dim_product_rows, line_item_rows, product_rejects
+
+    rows = [("a", "n", "t", 1.005, "f", 0), ("a", "n", "t", 1e9, "f", 1), ("b", "n", "t", float("nan"), "f", 2)]
+    products = spark.createDataFrame(
+        rows, "product_id string, product_name string, product_type string, price double, source_file string, source_row bigint")
+    assert sorted((r["product_id"], str(r["price"])) for r in dim_product_rows(products).collect()) == [("a", "1.01"), ("b", "None")]
+    assert [(r["source_row"], r["reason"]) for r in product_rejects(products).collect()] == [(1, "price_overflow")]
+
+    lines = spark.createDataFrame(
+        [("o", "a", False, "f", 0), ("o", "a", True, "f", 1), ("x", "z", True, "f", 2), ("o", None, False, "f", 3)],
+        "order_id string, product_id string, price_overflow boolean, source_file string, source_row bigint")
+    checked = line_item_rows(lines, products.select("product_id"), spark.createDataFrame([("o",)], "order_id string"))
+    assert checked.rows.count() == 2
+    assert sorted((r["source_row"], r["reason"]) for r in checked.rejected.collect()) == [
+        (1, "price_overflow"), (2, "unknown_order,unknown_product,price_overflow")]

@@ -77,3 +77,13 @@ def test_top_products_ranks(spark, small):
         ranks.sort()
         assert [x[0] for x in ranks] == list(range(1, len(ranks) + 1)) and len(ranks) <= 5
         assert [x[1:] for x in ranks] == sorted(x[1:] for x in ranks)
+
+
+def test_products_bought_together(spark):
+    from types import SimpleNamespace
+
+    from marketyard.plans.reports import products_bought_together
+
+    lines = [("1", "a"), ("1", "b"), ("1", "b"), ("2", "a"), ("2", None), ("3", "b"), ("3", "a"), ("4", "c")]
+    star = SimpleNamespace(line_items=spark.createDataFrame(lines, "order_id string, product_id string"))
+    assert [tuple(r) for r in products_bought_together(star).collect()] == [("a", "b", 2, 3, 2, 2 * 4 / 6)]
