@@ -222,7 +222,8 @@ def fact_orders_rows(
         {
             "transaction_date": ts,
             "estimated_arrival": add_days(ts, int_from_digits("estimated_arrival")),
-            "delay_in_days": F.col("delay_in_days").try_cast("int"),
+            # Text exports write a count beside missing ones as "2.0".
+            "delay_in_days": F.col("delay_in_days").try_cast("double").try_cast("int"),
         },
     )
 
