@@ -3,14 +3,16 @@
 Every document gets a MinHash signature. The forest is a number of orders of the documents, each sorted
 by another part of the signature, so that similar documents stand close together in most orders. The
 candidates of a document are its neighbours in each order that share a prefix of at least
-``MIN_DEPTH`` values. How deep the shared prefix is follows from how crowded the region is: a lone
-pair meets at the minimum depth, while in a crowd only the closest neighbours are reached. Sorting is by range
-partitions, which split a crowd over tasks.
+``MIN_DEPTH`` values. Sorting is by range partitions, which split a crowd over tasks.
 
 Documents with equal shingle sets are one class throughout. Candidates are confirmed on whole shingle sets:
 first each class with its most frequent neighbour and with the next ones in two of the orders, which is enough
 to connect a group of near copies, then all candidates that this leaves in different components. So a
 group of thousands of near copies costs a few comparisons for each member.
+
+In a crowd, documents that share a prefix can stand too far apart to be neighbours: the copies of one text may be
+linked to nothing but that text. So where more documents share a prefix than neighbours reach, and they are
+still in different components, all of them are compared, in tiles that are dealt over the tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.llm.columns import col, packed, unpacked
-from marketyard.llm.components import connected_components
+from marketyard.llm.components import connected_components, smallest_reachable
 from marketyard.llm.words import bounded_runs, find_words, mix, shingles, text_slices, window_starts
 from marketyard.session import checkpoint_dir
 
@@ -32,6 +34,10 @@ ORDERS, STEP, DEPTH, MIN_DEPTH = 32, 4, 8, 3
 REACH = 2
 #: Orders whose direct neighbours are confirmed first.
 LEADING = 2
+#: Most texts, and about the most shingles, on each side of a tile of a crowd.
+TILE_TEXTS, TILE_SHINGLES = 1024, 1 << 20
+#: Shingles that a tile compares at a time.
+TILE_COLUMNS = 2048
 _SEEDS = mix(np.arange(1, 2 * ORDERS * STEP + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -160,6 +166,57 @@ def _confirmer(size: int, percent: int):
     return confirm
 
 
+def _crowd_tiles(members: DataFrame) -> DataFrame:
+    """Deal out documents that share a prefix with more others than neighbours reach, to be compared in tiles.
+
+    ``members`` has ``id``, ``size``, ``signature`` and ``component``. In each crowd, the largest component has tiles
+    of its own, which are not compared with each other.
+    """
+    prefix = f"xxhash64(n, substring(signature, n * {2 * STEP} + 1, {2 * MIN_DEPTH}))"
+    placed = members.select("id", "size", "component", F.explode(F.expr(f"transform(sequence(0, {ORDERS - 1}), n -> {prefix})")).alias("crowd"))
+    crowds = placed.groupBy("crowd", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    crowds = crowds.groupBy("crowd").agg(F.sum("n").alias("n"), F.sum("size").alias("all"), F.max(F.struct("n", "size", "component")).alias("main"))
+    crowds = crowds.where((F.col("n") > REACH + 1) & (F.col("main.n") < F.col("n")))
+
+    def tiles(n, size):
+        return F.ceil(F.greatest(n / TILE_TEXTS, size / TILE_SHINGLES)).cast("int")
+
+    crowds = crowds.select(
+        "crowd", F.col("main.component").alias("main"), tiles(F.col("main.n"), F.col("main.size")).alias("inner"),
+        tiles(F.col("n") - F.col("main.n"), F.col("all") - F.col("main.size")).alias("outer"),
+    )
+    dealt = placed.join(crowds, "crowd").withColumn("in_main", F.col("component") == F.col("main"))
+    dealt = dealt.withColumn("tile", F.expr("int(if(in_main, pmod(xxhash64(id), inner), inner + pmod(xxhash64(id), outer)))"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(if(in_main, inner, 0), inner + outer - 1)")))
+    return dealt.select("crowd", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "component")
+
+
+def _tile_comparer(size: int, percent: int):
+    def compare(tile: pa.Table) -> pa.Table:
+        """Links between the components of a tile."""
+        sets = [shingle_sets(texts, size) for _, texts in text_slices(tile["text"])]
+        hashes, counts = np.concatenate([h for h, _ in sets]), np.concatenate([np.diff(first) for _, first in sets])
+        of, component, place = np.repeat(np.arange(len(counts)), counts), tile["component"].to_numpy(), tile["tile"].to_numpy()
+        _, code, spread = np.unique(hashes, return_inverse=True, return_counts=True)
+        shared = spread > 1
+        of, code = of[shared[code]], (np.cumsum(shared) - 1)[code[shared[code]]]
+        order = np.argsort(code, kind="stable")
+        of, code = of[order], code[order]
+        left, right = np.flatnonzero(place == tile["low"][0].as_py()), np.flatnonzero(place == tile["high"][0].as_py())
+        both = np.zeros((len(left), len(right)), np.float32)
+        for low in range(0, int(shared.sum()), TILE_COLUMNS):
+            some = slice(*np.searchsorted(code, [low, low + TILE_COLUMNS]))
+            holds = np.zeros((len(counts), TILE_COLUMNS), np.float32)
+            holds[of[some], code[some] - low] = 1
+            both += holds[left] @ holds[right].T
+        either = counts[left][:, None] + counts[right] - both
+        a, b = np.nonzero((100 * both >= percent * either) & (both > 0) & (component[left][:, None] != component[right]))
+        nodes, roots = smallest_reachable(component[left[a]], component[right[b]])
+        return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
+
+    return compare
+
+
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -203,6 +260,12 @@ def group_near_duplicates(
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     parts = connected_components(links.unionByName(confirmed(apart.select("a", "b").distinct().join(closest, ["a", "b"], "left_anti"))))
 
+    members = classes.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    tiles = _crowd_tiles(members).join(texts, "id")
+    further = tiles.groupBy("crowd", "low", "high").applyInArrow(_tile_comparer(shingle_words, percent), "a long, b long").distinct().checkpoint()
+    if not further.isEmpty():
+        parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
+
     named = classes.select("digest", F.col("id").alias("node")).join(parts, "node", "left")
     named = named.select("digest", F.coalesce("component", "node").alias("component"))
     groups = described.select("id", "size", "digest").join(named, "digest", "left")

@@ -96,6 +96,20 @@ def test_near_duplicates_equal_plain_groups(docs, rows):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in sets.items()}
 
 
+def test_copies_that_are_like_nothing_but_their_original(spark):
+    """The texts are made up: each copy has its own edits, so that two copies are below the limit to each other."""
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(400)]
+    copies = []
+    for i in range(600):
+        copy = list(original)
+        for at in rng.sample(range(4, 396, 8), 9):
+            copy[at] = f"edit{i}"
+        copies.append((i + 1, " ".join(copy)))
+    table = spark.createDataFrame([(0, " ".join(original)), *copies], "doc_id long, text string")
+    assert {r["component_id"] for r in group_near_duplicates(table).collect()} == {0}
+
+
 def test_components_of_a_long_chain():
     order = np.random.default_rng(0).permutation(2000)
     nodes, roots = smallest_reachable(order[:-1], order[1:])
