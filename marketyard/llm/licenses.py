@@ -1,6 +1,7 @@
 """Finds the licence of every file: from notices in the file, else from licence files in the directories above it.
 
-Lines that may be notices are compared with short texts of known licences by the cosine of their TF-IDF vectors.
+Lines and blocks of adjacent lines are compared with notices and standard headers of known licences by the cosine of
+their TF-IDF vectors, and whole licence files with whole licences. SPDX tags are read as they are.
 A file that has no notice takes the licence of the nearest directory above it that holds a licence
 file. Everything is joins and aggregates on columns.
 """
@@ -8,35 +9,91 @@ file. Everything is joins and aggregates on columns.
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketyard.llm.columns import col, packed, unpacked
-
-#: Usual wordings of licence notices, by SPDX identifier.
+from marketyard.session import checkpoint_dir
+
+_GNU = (
+    "This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published by the "
+    "Free Software Foundation; either version {version} of the License, or (at your option) any later version."
+)
+_CC = (
+    "This work is licensed under the Creative Commons {name} 4.0 International License. To view a copy of this license, visit "
+    "http://creativecommons.org/licenses/{short}/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
+)
+#: Usual wordings of licence notices and the telling paragraphs of standard headers, by SPDX identifier.
 NOTICES = [
+    ("AGPL-3.0", _GNU.format(work="program", name="Affero General Public License", version="3")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    ),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    (
+        "BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    ),
+    (
+        "BSD-3-Clause",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-4.0", _CC.format(name="Attribution", short="by")),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    ("CC-BY-NC-4.0", _CC.format(name="Attribution-NonCommercial", short="by-nc")),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
+    (
+        "CC0-1.0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide. This software is distributed without any warranty.",
+    ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    ("GPL-2.0", _GNU.format(work="program", name="General Public License", version="2")),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", _GNU.format(work="program", name="General Public License", version="3")),
+    ("LGPL-2.1", _GNU.format(work="library", name="Lesser General Public License", version="2.1")),
+    ("LGPL-3.0", _GNU.format(work="library", name="Lesser General Public License", version="3")),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    (
+        "MIT",
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), '
+        "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
 ]
-#: A line without any of these words has too little in common with every notice.
-TELLING = r"(?i)licen[cs]e|permi(tted|ssion)|copyright|redistribut|compliance|waived"
+#: Whole licences, in files named by SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-][^/]*)?$"
 
 
+_TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]+)"
+
+
 def _terms(text):
     """Words and version numbers in lower case; a trailing point is no part of them."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[\p{N}]+)*"), F.lit(0))
@@ -45,46 +102,108 @@ def _terms(text):
 def _weights(lines: DataFrame, rarity: DataFrame, unseen: float) -> DataFrame:
     """The normalised TF-IDF vector of each ``line``, as rows of ``line``, ``term`` and ``weight``."""
     counts = lines.select("line", F.explode(_terms("text")).alias("term")).groupBy("line", "term").agg(F.count("*").alias("n"))
-    raw = counts.join(F.broadcast(rarity), "term", "left").select("line", "term", (F.col("n") * F.coalesce("rarity", F.lit(unseen))).alias("raw"))
+    raw = counts.join(F.broadcast(rarity), "term", "left").select("line", "term", ((F.log("n") + 1) * F.coalesce("rarity", F.lit(unseen))).alias("raw"))
     length = raw.groupBy("line").agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("length"))
     return raw.join(length, "line").select("line", "term", (F.col("raw") / F.col("length")).alias("weight"))
 
 
-def match_notices(spark: SparkSession, lines: DataFrame, least: float) -> DataFrame:
-    """The licence of every ``line`` whose ``text`` is like a notice: ``line``, ``license`` and ``score``."""
-    notices = spark.createDataFrame([(i, *x) for i, x in enumerate(NOTICES)], "line int, license string, text string")
-    spread = notices.select("line", F.explode(F.array_distinct(_terms("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
-    many = len(NOTICES) + 1.0
-    rarity = spread.select("term", (F.log(F.lit(many) / (F.col("n") + 1)) + 1).alias("rarity"))
-    unseen = math.log(many) + 1
-    known = _weights(notices, rarity, unseen).join(notices.select("line", "license"), "line")
-    known = known.select("term", "license", F.col("line").alias("notice"), F.col("weight").alias("known"))
-    shared = _weights(lines, rarity, unseen).join(F.broadcast(known), "term")
+def _rarity(texts: list[str]) -> tuple[dict[str, float], float]:
+    """The inverse document frequency of every term of the texts, and that of other terms."""
+    spread = Counter(t for x in texts for t in set(_plain_terms(x)))
+    many = len(texts) + 1.0
+    return {t: math.log(many / (n + 1)) + 1 for t, n in spread.items()}, math.log(many) + 1
+
+
+def _plain_terms(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+(?:\.[^\W_]+)*", text.lower())
+
+
+def _may_match(text, least: float, known: list[tuple[str, str]]):
+    """Whether a text can reach a cosine of ``least`` with a known one.
+
+    A cosine is at most the length of the part of the known text's vector whose terms the text holds.
+    """
+    rarity, _ = _rarity([x for _, x in known])
+    shares: dict[str, list[float]] = {t: [0.0] * len(known) for t in rarity}
+    for i, (_, one) in enumerate(known):
+        raw = {t: ((math.log(n) + 1) * rarity[t]) ** 2 for t, n in Counter(_plain_terms(one)).items()}
+        for t, x in raw.items():
+            shares[t][i] = x / sum(raw.values())
+    terms, limit = list(shares), least**2 - 1e-9
+    # Two quicker bounds come first: how many terms it takes at least, and the largest share of each in any text.
+    fewest = min(int(np.searchsorted(np.cumsum(sorted(x, reverse=True)), limit)) + 1 for x in zip(*shares.values()))
+    held = F.array_intersect(_terms(text), F.lit(terms))
+    places = F.transform(held, lambda t: F.array_position(F.lit(terms), t).cast("int"))
+    largest = F.lit([max(x) for x in shares.values()])
+    most = F.aggregate(places, F.lit(0.0), lambda total, i: total + F.element_at(largest, i))
+    each = F.array(*(F.lit(x) for x in shares.values()))
+    sums = F.aggregate(places, F.lit([0.0] * len(known)), lambda total, i: F.zip_with(total, F.element_at(each, i), lambda x, y: x + y))
+    return F.when(F.size(held) < fewest, False).when(most < limit, False).otherwise(F.array_max(sums) >= limit)
+
+
+def match_notices(spark: SparkSession, lines: DataFrame, least: float, known: list[tuple[str, str]] = NOTICES) -> DataFrame:
+    """The licence of every ``line`` whose ``text`` is like a known one: ``line``, ``license`` and ``score``."""
+    notices = spark.createDataFrame([(i, *x) for i, x in enumerate(known)], "line int, license string, text string")
+    rarities, unseen = _rarity([x for _, x in known])
+    rarity = spark.createDataFrame(list(rarities.items()), "term string, rarity double")
+    weights = _weights(notices, rarity, unseen).join(notices.select("line", "license"), "line")
+    weights = weights.select("term", "license", F.col("line").alias("notice"), F.col("weight").alias("known"))
+    shared = _weights(lines, rarity, unseen).join(F.broadcast(weights), "term")
     scores = shared.groupBy("line", "license", "notice").agg(F.sum(F.col("weight") * F.col("known")).alias("score")).where(F.col("score") >= least)
     best = scores.groupBy("line").agg(F.max(F.struct("score", "license")).alias("best"))
     return best.select("line", "best.license", F.least("best.score", F.lit(1.0)).alias("score"))
 
 
+def _passages(text):
+    """The lines of a text and its blocks of adjacent lines, without comment marks.
+
+    Blocks end at blank lines, at the end of a comment, and where code follows a line comment.
+    """
+    text = F.regexp_replace(text, r"\r\n?|\*+/|-->", "\n")
+    text = F.regexp_replace(text, r"(?m)^([ \t]*(?://|#|;|%|--).*)\n(?=[ \t]*[^\s/#;%-])", "$1\n\n")
+    text = F.regexp_replace(text, r"(?m)^[ \t]*(?:/\*+|//+|[#*;%]+|--+|<!--|dnl\b)[ \t]*", "")
+    return F.array_union(F.split(text, r"\n+"), F.split(text, r"\n[ \t]*\n\s*"))
+
+
+def _tagged(text):
+    """The identifier in a text's SPDX tags, the last by name if there are several; exceptions are left out."""
+    tags = F.array_join(F.regexp_extract_all(text, F.lit(_TAG), F.lit(1)), " ")
+    names = F.regexp_extract_all(F.regexp_replace(tags, r"\bWITH\s+\S+", " "), F.lit(r"[A-Za-z0-9][A-Za-z0-9.+-]*"), F.lit(0))
+    names = F.transform(names, lambda x: F.regexp_replace(x, r"(-only|-or-later|\+)?-*$", ""))
+    return F.array_max(F.filter(names, lambda x: ~x.isin("AND", "OR", "")))
+
+
 def scan_licenses(files: DataFrame, least: float = 0.6, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """Add each file's licence to the input rows.
 
     The new columns, which replace input ones of the same names, are ``license`` (SPDX identifier), ``score`` (cosine of the
-    notice that shows it), and ``licensed_by``: the file's own path, or the directory whose licence file
+    notice that shows it, 1 for an SPDX tag), and ``licensed_by``: the file's own path, or the directory whose licence file
     applies. All are null if nothing is found. The best notice counts; on a tie, the last identifier by name.
     Paths use slashes; a null path has no directory above it, and a null text no notice. Rows that
     repeat a path share its licence.
     """
     spark = files.sparkSession
     path = col(path_col).cast("string")
-    notices = files.where(col(text_col).rlike(TELLING)).select(path.alias("path"), F.explode(F.split(col(text_col), r"[\r\n]+")).alias("text"))
-    notices = notices.where(F.col("text").rlike(TELLING)).distinct()
-    matched = match_notices(spark, notices.select(F.xxhash64("text").alias("line"), "text").distinct(), least)
-    own = notices.select("path", F.xxhash64("text").alias("line")).join(matched, "line").groupBy("path").agg(F.max(F.struct("score", "license")).alias("own"))
+    checkpoint_dir(spark)
+    file_name = F.regexp_extract("path", r"[^/]*$", 0)
+    texts = files.select(path.alias("path"), col(text_col).alias("text"))
+    whole = [(x.stem, x.read_text(encoding="utf-8")) for x in sorted(TEXTS.glob("*.txt"))]
+    found = []
+    for passages, known in (
+        (texts.select("path", F.explode(_passages(F.col("text"))).alias("text")), NOTICES),
+        (texts.where(file_name.rlike(LICENCE_FILE)), whole),
+    ):
+        passages = passages.where(_may_match(F.col("text"), least, known)).distinct().checkpoint()
+        matched = match_notices(spark, passages.select(F.xxhash64("text").alias("line"), "text").distinct(), least, known)
+        found.append(passages.select("path", F.xxhash64("text").alias("line")).join(matched, "line").select("path", "score", "license"))
+    tagged = texts.where(F.col("text").contains("SPDX-License-Identifier:")).select("path", F.lit(1.0).alias("score"), _tagged(F.col("text")).alias("license"))
+    own = found[0].unionByName(found[1]).unionByName(tagged.where("license IS NOT NULL"))
+    own = own.groupBy("path").agg(F.max(F.struct("score", "license")).alias("own"))
 
     def directory(of):
         return F.regexp_replace(of, r"/?[^/]*$", "")
 
-    holders = own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
+    holders = own.where(file_name.rlike(LICENCE_FILE))
     holders = holders.groupBy(directory(F.col("path")).alias("above")).agg(F.max("own").alias("given"))
     places = files.where(path.isNotNull()).select(directory(path).alias("directory")).distinct()
     parts = F.split("directory", "/")

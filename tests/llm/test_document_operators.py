@@ -18,7 +18,7 @@ from marketyard.llm.bpe import word_encoder
 from marketyard.llm.components import smallest_reachable
 from marketyard.llm.fingerprints import compare_with_edits
 from marketyard.llm.languages import fit_languages, identify_languages
-from marketyard.llm.licenses import scan_licenses
+from marketyard.llm.licenses import NOTICES, TEXTS, scan_licenses
 from marketyard.llm.mixing import draw_mix, plan_mix
 from marketyard.llm.near_duplicates import group_near_duplicates
 from marketyard.llm.packing import best_fit, pack_documents
@@ -223,6 +223,28 @@ def test_licences_come_from_notices_and_the_nearest_directory(spark):
     }
 
 
+def test_standard_headers_tags_and_whole_licences(spark):
+    gnu = "# This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,\nimport os\n"
+    creative = "This work is licensed under the Creative Commons {} 4.0\nInternational License. To view a copy of this license, visit\nhttp://creativecommons.org/licenses/{}/4.0/.\n"
+    headers = {
+        "GPL-2.0": gnu.format("program", "General Public License", 2), "GPL-3.0": gnu.format("program", "General Public License", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", 2.1), "LGPL-3.0": gnu.format("library", "Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", 3),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */\nint x;",
+        "Apache-2.0": '// Copyright 2020 Someone\n//\n// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file except in compliance with the License.\n// You may obtain a copy of the License at\n',
+        "MIT": "Copyright (c) 2020 Someone\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\n",
+        "BSD-3-Clause": " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:\n",
+        "CC-BY-4.0": creative.format("Attribution", "by"), "CC-BY-NC-4.0": creative.format("Attribution-NonCommercial", "by-nc"),
+        "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this software to the public domain\nworldwide. This software is distributed without any warranty.\n",
+    }
+    assert set(headers) == {x for x, _ in NOTICES}
+    files = [(f"header/{x}", text, x) for x, text in headers.items()] + [(f"tag/{x}", f"# SPDX-License-Identifier: {x}\ncode", x) for x in headers]
+    files += [(f"whole/{x.stem}/LICENSE", x.read_text(), x.stem) for x in TEXTS.glob("*.txt")]
+    files += [("tag/later", "/* SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0 */", "GPL-2.0"), ("prose", "The terms of the work were published.", None)]
+    got = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(files, "path string, text string, expected string")).collect()}
+    assert got == {path: x for path, _, x in files}
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id < 0")
     for result in (
