@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.llm.columns import col, packed, unpacked
+from marketyard.llm.samples import draw_by_label
 from marketyard.llm.words import column_sums, find_words, mix, text_slices
 
 BUCKETS, WIDTH, EPOCHS, RATE = 1 << 16, 16, 12, 0.5
@@ -109,12 +110,16 @@ _TEMPERATURES = np.geomspace(0.25, 8, 41)
 
 
 def fit_languages(labelled: DataFrame, max_texts: int = 2000, text_col: str = "text", lang_col: str = "lang", seed: int = 0) -> LanguageModel:
-    """Train on a random sample of at most ``max_texts`` labelled texts; rows without text or language are ignored."""
+    """Train on a random sample of at most ``max_texts`` labelled texts; rows without text or language are ignored.
+
+    Equal texts count once, with the commonest of their languages. Every language gives up to an equal part of
+    ``max_texts``, and more if others have fewer texts than that.
+    """
     rows = labelled.select(col(text_col).alias("text"), col(lang_col).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "text"), "text", "lang").limit(max_texts).toArrow()
-    if not sample.num_rows:
+    texts, labels, _ = draw_by_label(rows.withColumnRenamed("lang", "label"), max_texts, F.mode("label", True), seed)
+    if not texts:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 0.0)
-    return train_language_model(sample["text"].to_pylist(), sample["lang"].to_pylist(), seed)
+    return train_language_model(texts, labels, seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
