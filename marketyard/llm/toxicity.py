@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketyard.llm.bpe import WordTable
 from marketyard.llm.columns import col, packed, unpacked
+from marketyard.llm.samples import draw_by_label
 from marketyard.llm.words import column_sums, find_words, text_slices
 
 #: Signed root of the likelihood ratio from which a term counts as strongly, or weakly, toxic.
@@ -137,19 +138,22 @@ def grow_trees(x: np.ndarray, y: np.ndarray) -> Trees:
     return model
 
 
-def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities that never fall as the score rises, as points to interpolate between."""
+def isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities that never fall as the score rises, as points to interpolate between.
+
+    Each row counts by its weight.
+    """
     order = np.argsort(scores, kind="stable")
     blocks: list[list[float]] = []
-    for s, y in zip(scores[order].tolist(), labels[order].tolist()):
-        blocks.append([s, float(y), 1.0])
+    for s, y, w in zip(scores[order].tolist(), labels[order].tolist(), weights[order].tolist()):
+        blocks.append([s, y * w, w, 1.0])
         while len(blocks) > 1 and blocks[-2][1] / blocks[-2][2] >= blocks[-1][1] / blocks[-1][2]:
-            s1, y1, n1 = blocks.pop()
-            s0, y0, n0 = blocks[-1]
-            blocks[-1] = [(s0 * n0 + s1 * n1) / (n0 + n1), y0 + y1, n0 + n1]
-    at, total, n = np.array(blocks).T
+            s1, y1, n1, rows1 = blocks.pop()
+            s0, y0, n0, rows0 = blocks[-1]
+            blocks[-1] = [(s0 * n0 + s1 * n1) / (n0 + n1), y0 + y1, n0 + n1, rows0 + rows1]
+    at, total, n, rows = np.array(blocks).T
     # Half a label of either kind keeps rare scores away from certainty.
-    return at, (total + 0.5 * labels.mean()) / (n + 0.5)
+    return at, (total / n * rows + 0.5 * np.average(labels, weights=weights)) / (rows + 0.5)
 
 
 @dataclass
@@ -160,8 +164,8 @@ class ToxicityModel:
     chance: np.ndarray
 
 
-def train_toxicity_model(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Train on texts labelled 0 or 1."""
+def train_toxicity_model(texts: list[str], labels: np.ndarray, weights: np.ndarray, seed: int = 0) -> ToxicityModel:
+    """Train on texts labelled 0 or 1; ``weights`` says how many texts each stands for in the calibration."""
     half = np.random.default_rng(seed).permutation(len(texts)) % 2
     x = np.zeros((len(texts), 12))
     for side in (0, 1):
@@ -174,18 +178,21 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, seed: int = 0) ->
     for k in range(4):
         if (fold == k).any() and (fold != k).any():
             held[fold == k] = grow_trees(x[fold != k], labels[fold != k]).score(x[fold == k])
-    return ToxicityModel(learn_lexicon(texts, labels), grow_trees(x, labels), *isotonic(held, labels))
+    return ToxicityModel(learn_lexicon(texts, labels), grow_trees(x, labels), *isotonic(held, labels, weights))
 
 
 def fit_toxicity(labelled: DataFrame, max_texts: int = 4000, text_col: str = "text", label_col: str = "toxic", seed: int = 0) -> ToxicityModel:
-    """Train on a random sample of at most ``max_texts`` texts labelled 0 or 1; equal texts count once, rows without a label not at all."""
+    """Train on a random sample of at most ``max_texts`` texts labelled 0 or 1; rows without a label are ignored.
+
+    Equal texts count once, as toxic if any of them is. Toxic and other texts each give up to half of the sample, and more
+    if there are fewer of the other kind; the calibration weights them back to their true shares.
+    """
     rows = labelled.select(F.coalesce(col(text_col), F.lit("")).alias("text"), col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
-    order = F.xxhash64(F.lit(seed), "text")
-    sample = rows.orderBy(order, "text", "label").limit(max_texts).toArrow()
-    pairs = dict(zip(sample["text"].to_pylist(), sample["label"].to_pylist()))
-    if not pairs:
+    texts, labels, counts = draw_by_label(rows, max_texts, F.max("label"), seed)
+    if not texts:
         return ToxicityModel({}, Trees(), np.zeros(1), np.zeros(1))
-    return train_toxicity_model(list(pairs), np.array(list(pairs.values())), seed)
+    drawn = Counter(labels)
+    return train_toxicity_model(texts, np.array(labels), np.array([counts[x] / drawn[x] for x in labels]), seed)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
