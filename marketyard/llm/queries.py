@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketyard.llm.fill_middle import fill_in_middle, original_text
 from marketyard.llm.fingerprints import compare_with_edits
 from marketyard.llm.languages import fit_languages, identify_languages
 from marketyard.llm.mixing import plan_mix
 from marketyard.llm.near_duplicates import group_near_duplicates
 from marketyard.llm.near_vectors import group_near_vectors
 from marketyard.llm.packing import pack_documents
+from marketyard.llm.quality import fit_quality, score_quality
 from marketyard.llm.repeated_passages import remove_repeated_passages
 from marketyard.llm.token_counts import count_tokens
 from marketyard.llm.toxicity import fit_toxicity, score_toxicity
@@ -24,6 +26,7 @@ from marketyard.llm.toxicity import fit_toxicity, score_toxicity
 TOKEN_LIMIT = 2048
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 
 
 def tokenizer_path() -> str:
@@ -93,3 +96,22 @@ def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding vector, how many others are nearly parallel to it, its group, and whether it stands for the group."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
     return group_near_vectors(vectors).select("vec_id", "n_links", "component_id", "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the chance that its text is of good quality; a fifth of the labels is held out from training."""
+    docs = _documents(spark, folder, "doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
+    model = fit_quality(docs, labels.where(~_held_out(5, 0)))
+    scored = score_quality(docs, model).select("doc_id", _held_out(5, 0).alias("held_out"), "score")
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how it was rearranged for learning to fill in its middle, with digests of the result and of the text restored from it."""
+    made = fill_in_middle(_documents(spark, folder, "doc_id", "text"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
