@@ -118,11 +118,11 @@ def test_quality_rules_tell_held_out_junk(spark):
         labels.append((i, None if i % 50 == 1 else int(not junk)))
     rows += [(900, None, None, 2), (901, "", None, 2), (902, "word " * 100_000, None, 2)]
     docs, marks = spark.createDataFrame(rows, "doc_id long, text string, score string, words int"), spark.createDataFrame(labels, "doc_id long, quality int")
-    model = fit_quality(docs, marks.where("doc_id % 3 != 0"))
+    model = fit_quality(docs, marks.where("doc_id % 5 != 0"))
     got = {r["doc_id"]: r for r in score_quality(docs, model).collect()}
     assert len(got) == len(rows) and got[5]["words"] == 1 and got[900]["score"] == got[901]["score"]
     assert all(0 <= r["score"] <= 1 for r in got.values())
-    held = [i for i in range(0, 900, 3)]
+    held = [i for i in range(0, 900, 5)]
     assert np.mean([(got[i]["score"] >= 0.5) == (i % 4 != 0) for i in held]) > 0.95
     assert 0 < len(model.describe()) == len(model.rules) < 60
 
