@@ -94,11 +94,17 @@ def product_rejects(product_list: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer_rows(user_data: DataFrame, cards: DataFrame) -> DataFrame:
+def latest_jobs(jobs: DataFrame) -> DataFrame:
+    """Each user's latest job row: user_id, job_title, job_level, copied as text."""
+    rows = jobs.select("user_id", optional(jobs, "job_title").alias("job_title"), optional(jobs, "job_level").alias("job_level"), *SOURCE_ORDER)
+    return latest_per_key(rows, ["user_id"]).drop(*SOURCE_ORDER)
+
+
+def dim_customer_rows(user_data: DataFrame, cards: DataFrame, jobs: DataFrame | None = None) -> DataFrame:
     """One row per user_id of the profiles: latest profile with the user's latest card.
 
-    ``name`` always comes from the profile; users only in the card family are ignored. There is no
-    job export, so the job columns are null.
+    ``name`` always comes from the profile; users only in the card or job family are ignored. Without ``jobs``, the
+    job columns are null.
     """
     profile_cols = [f.name for f in DIM_CUSTOMER.fields if f.name in user_data.columns]
     users = latest_per_key(user_data.select(*profile_cols, *SOURCE_ORDER), ["user_id"]).drop(*SOURCE_ORDER)
@@ -112,6 +118,8 @@ def dim_customer_rows(user_data: DataFrame, cards: DataFrame) -> DataFrame:
         ["user_id"],
     ).drop(*SOURCE_ORDER)
     joined = users.where(F.col("user_id").isNotNull()).join(card, "user_id", "left")
+    if jobs is not None:
+        joined = joined.drop("job_title", "job_level").join(latest_jobs(jobs), "user_id", "left")
     return _project(
         joined,
         DIM_CUSTOMER,
@@ -291,14 +299,18 @@ def line_item_pairs(prices: DataFrame, products: DataFrame, pairing: str = "posi
     )
 
 
-def line_item_rows(pairs: DataFrame, product_keys: DataFrame, known_orders: DataFrame) -> Checked:
-    """Split paired lines into loadable lines and those with an unknown order or product or too large a price."""
+def line_item_rows(pairs: DataFrame, product_keys: DataFrame, known_orders: DataFrame, keep_source: bool = False) -> Checked:
+    """Split paired lines into loadable lines and those with an unknown order or product or too large a price.
+
+    ``keep_source`` leaves the place of the price row with loadable lines too.
+    """
     accepted, rejected = split_orphans(
         pairs,
         [("order_id", known_orders, "unknown_order"), ("product_id", product_keys, "unknown_product")],
         faults=[(F.col("price_overflow"), "price_overflow")],
     )
-    return Checked(accepted.drop("price_overflow", *SOURCE_ORDER), rejected.drop("price_overflow"))
+    accepted = accepted.drop("price_overflow")
+    return Checked(accepted if keep_source else accepted.drop(*SOURCE_ORDER), rejected.drop("price_overflow"))
 
 
 def number_line_items(accepted: DataFrame, first_key: int = 1) -> DataFrame:
