@@ -17,6 +17,7 @@ from marketyard.plans import models as M
 from marketyard.plans import quality as Q
 from marketyard.plans import reports as R
 from marketyard.plans import tables as T
+from marketyard.plans.mart import publish_sales_mart, sales_rows
 from marketyard.plans.warehouse_build import build_warehouse as _build
 from marketyard.schemas import FAMILIES
 from marketyard.session import new_run_dir
@@ -104,6 +105,16 @@ def load_dim_customer(spark: SparkSession, root: str) -> DataFrame:
     return _load_into_empty(spark, root, L.load_dim_customer, "dim_customer")
 
 
+def backfill_customer_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """dim_customer loaded without jobs, then filled from the staged job exports."""
+    fam, staging = _families(spark, root), new_run_dir(spark, "staging")
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    L.load_dim_customer(wh, fam)
+    E.extract_customer_jobs(fam, staging)
+    L.fill_customer_jobs(wh, E.read_staged(spark, staging, "user_job"))
+    return wh.read("dim_customer")
+
+
 def load_dim_merchant(spark: SparkSession, root: str) -> DataFrame:
     """dim_merchant loaded into an empty warehouse; bad creation dates quarantined."""
     return _load_into_empty(spark, root, L.load_dim_merchant, "dim_merchant")
@@ -223,6 +234,15 @@ def _star(spark: SparkSession, root: str) -> T.StarSchema:
     return T.StarSchema(_families(spark, root))
 
 
+def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per sold line, stored by month."""
+    fam, star = _families(spark, root), _star(spark, root)
+    customers = T.dim_customer_rows(fam["user_data"], fam["user_credit_card"], fam["user_job"])
+    merchants, staff = T.dim_merchant_rows(fam["merchant_data"]).rows, T.dim_staff_rows(fam["staff_data"]).rows
+    rows = sales_rows(star.fact_line_items, star.fact_orders, star.dim_product, customers, merchants, staff)
+    return publish_sales_mart(Warehouse(spark, new_run_dir(spark, "mart")), rows)
+
+
 def monthly_revenue_by_product_type(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue, units, lines and orders per product type."""
     return R.monthly_revenue_by_product_type(_star(spark, root))

@@ -21,6 +21,7 @@ from marketyard.operators.integrity import check_primary_key
 from marketyard.operators.upsert import upsert
 from marketyard.plans import tables as T
 from marketyard.schemas import DIMENSIONS, FACTS, WAREHOUSE
+from marketyard.session import written
 from marketyard.warehouse import Warehouse
 
 LOAD_REPORT_SCHEMA = StructType(
@@ -125,6 +126,23 @@ def load_dim_customer(wh: Warehouse, families, load_id: str | None = None) -> Lo
     return _finish(wh, "dim_customer", src, 0)
 
 
+def fill_customer_jobs(wh: Warehouse, user_job: DataFrame, load_id: str | None = None) -> int:
+    """Give every customer of dim_customer the job of their latest job row; returns how many customers changed.
+
+    Title and level come from that one row, nulls included. Customers without a job row keep what they have, and users found only in
+    the job exports are ignored. Nothing is written when no customer changes.
+    """
+    stored = wh.read("dim_customer")
+    jobs = T.latest_jobs(user_job).withColumnsRenamed({"job_title": "new_title", "job_level": "new_level"})
+    differs = ~(F.col("job_title").eqNullSafe(F.col("new_title")) & F.col("job_level").eqNullSafe(F.col("new_level")))
+    changed = stored.join(jobs, "user_id").where(differs).withColumns({"job_title": F.col("new_title"), "job_level": F.col("new_level")})
+    changed = written(changed.select(*stored.columns), "customer-jobs")
+    count = changed.count()
+    if count:
+        upsert_table(wh, "dim_customer", changed, load_id or _new_load_id())
+    return count
+
+
 def _load_checked(wh: Warehouse, table: str, src: "_Counted", checked: T.Checked, load_id: str) -> LoadResult:
     rejected = _quarantine(wh, table, checked.rejected, load_id)
     upsert_table(wh, table, checked.rows, load_id)

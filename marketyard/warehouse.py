@@ -11,6 +11,7 @@ committed segment's name, a restarted build can tell which loads finished withou
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -72,15 +73,15 @@ class Warehouse:
         segs, _ = self._segments(table)
         return {s.load_id for s in segs}
 
-    def write_pending(self, table: str, df: DataFrame, kind: str, load_id: str) -> str:
-        """Write ``df`` as a new segment that is not yet part of the table; return its path.
+    def write_pending(self, table: str, df: DataFrame, kind: str, load_id: str, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as a new segment that is not yet part of the table, in sub-folders by ``partition_by``; return its path.
 
         The number of rows written is observed during the write and kept in :attr:`last_rows`.
         """
         _, top = self._segments(table)
         path = f"{self.path(table)}/{top + 1:08d}-{kind}-{load_id}"
         seen = Observation(f"rows_{table}_{top + 1}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         self.last_rows = int(seen.get["rows"])
         return path
 
