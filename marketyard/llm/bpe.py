@@ -28,10 +28,17 @@ _PLAIN = re.compile(r"[\x21-\x7e¡-±´-¸º»¿-įı-ɏ]+")
 #: How the supported vocabularies split words before encoding.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _split_plain = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+").findall
-#: Entries that a worker remembers before it starts anew.
-_KEPT_WORDS, _KEPT_PAIRS = 1_000_000, 1_000_000
-#: Pieces beyond this many characters are counted token by token instead of prefix by prefix.
-_LONG = 64
+#: Entries, and numbers held by them, that a worker remembers before it starts anew; longer pieces are not remembered.
+_KEPT_WORDS, _KEPT_PAIRS, _KEPT_NUMBERS, _KEPT_LENGTH = 250_000, 250_000, 8_000_000, 64
+
+
+#: Korean vowels and final consonants, which join the syllable before them.
+_JAMO = re.compile(r"[\u1160-\u11ff\ud7b0-\ud7ff]")
+
+
+def _normal(text: str) -> str:
+    """The text as the vocabulary's normalisation leaves it."""
+    return "".join(c.lower() for c in unicodedata.normalize("NFC", text))
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -39,6 +46,8 @@ def _byte_symbols() -> dict[str, int]:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
+#: Words often share their first bytes; the recurrence remembers its state for beginnings of up to so many.
+_SHARED = 6
 
 
 class WordEncoder:
@@ -63,8 +72,10 @@ class WordEncoder:
         self.merge = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=self.ranks, special_tokens={})._core_bpe.encode_single_piece
         self.split = regex.compile(_SPLIT)
         self.longest = max(map(len, self.ranks))
+        self.inside = {t for t in self.ranks if not t.endswith(END)}
+        self.ending = {t[:-1] for t in self.ranks if t.endswith(END)}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.counted: dict[str, int] = {}
+        self.beginnings: dict[bytes, tuple[int, int, int]] = {}
         self.encoded: dict[str, list[int]] = {}
 
     def ids(self, word: str) -> list[int]:
@@ -75,9 +86,11 @@ class WordEncoder:
         for piece in _split_plain(word.lower()):
             ids = known.get(piece)
             if ids is None:
+                ids = self.merge(piece.encode() + END)
                 if len(known) >= _KEPT_WORDS:
                     known.clear()
-                ids = known[piece] = self.merge(piece.encode() + END)
+                if len(piece) <= _KEPT_LENGTH:
+                    known[piece] = ids
             out += ids
         return out
 
@@ -90,45 +103,48 @@ class WordEncoder:
             known = self.pairs[a, b] = self.merge(a + b) == [self.ranks[a], self.ranks[b]]
         return known
 
-    def _long_piece_counts(self, piece: str) -> list[int]:
-        """Tokens of each prefix of a long piece, in steps that do not grow with its length.
+    def _piece_counts(self, piece: str) -> list[int]:
+        """Tokens of each prefix of a piece that the splitting leaves whole, in steps that do not grow with its length.
 
         The encoding of a prefix is that of a shorter prefix and one more token, and the right token is the
         only one that would not merge differently with the token before it. ``inner`` treats the prefix as
         the start of a longer word, ``whole`` as a whole one.
         """
-        data, ranks, apart = piece.encode(), self.ranks, self._stay_apart
-        inner, begin, whole = [0], [0], [0]
+        data, known, step = piece.encode(), self.beginnings, self._step
+        inner, begin, whole = [0], [0], []
         for i in range(1, len(data) + 1):
-            for end in (b"", END):
-                for j in range(max(0, i - self.longest), i):
-                    token = data[j:i] + end
-                    if token in ranks and (not j or apart(data[begin[j] : j], token)):
-                        break
-                else:
-                    raise ValueError("the vocabulary lacks single bytes")
-                if end:
-                    whole.append(inner[j] + 1)
-                else:
-                    inner.append(inner[j] + 1)
-                    begin.append(j)
-        return [whole[i] for i in np.cumsum([len(c.encode()) for c in piece]).tolist()]
+            if i <= _SHARED:
+                state = known.get(data[:i])
+                if state is None:
+                    if len(known) >= _KEPT_WORDS:
+                        known.clear()
+                    state = known[data[:i]] = step(data, i, inner, begin, True)
+            else:
+                state = step(data, i, inner, begin, i == len(data) or data[i] & 0xC0 != 0x80)
+            inner.append(state[0])
+            begin.append(state[1])
+            if i == len(data) or data[i] & 0xC0 != 0x80:
+                whole.append(state[2])
+        return whole
 
-    def _piece_counts(self, piece: str) -> list[int]:
-        """Tokens of each prefix of a piece that the splitting leaves whole; equal beginnings are encoded once."""
-        if len(piece) > _LONG:
-            return self._long_piece_counts(piece)
-        counted = self.counted
-        if len(counted) >= _KEPT_WORDS:
-            counted.clear()
-        counts = []
-        for i in range(1, len(piece) + 1):
-            prefix = piece[:i]
-            n = counted.get(prefix)
-            if n is None:
-                n = counted[prefix] = len(self.merge(prefix.encode() + END))
-            counts.append(n)
-        return counts
+    def _step(self, data: bytes, i: int, inner: list[int], begin: list[int], ends: bool) -> tuple[int, int, int]:
+        """Extend the recurrence to the first ``i`` bytes: tokens within a word, where the last begins, and tokens of a whole word."""
+        apart, low = self._stay_apart, max(0, i - self.longest)
+        for j in range(low, i):
+            token = data[j:i]
+            if token in self.inside and (not j or apart(data[begin[j] : j], token)):
+                break
+        else:
+            raise ValueError("the vocabulary lacks a byte")
+        if not ends:
+            return inner[j] + 1, j, 0
+        for k in range(low, i):
+            token = data[k:i]
+            if token in self.ending and (not k or apart(data[begin[k] : k], token + END)):
+                break
+        else:
+            raise ValueError("the vocabulary lacks a byte at the end of a word")
+        return inner[j] + 1, j, inner[k] + 1
 
     def prefix_counts(self, word: str) -> list[int]:
         """Tokens of the word's first 1, 2, ... code points, each taken as a text of its own."""
@@ -138,10 +154,42 @@ class WordEncoder:
                 counts += [done + x for x in self._piece_counts(piece)] if done else self._piece_counts(piece)
                 done = counts[-1]
             return counts
-        lower = [c.lower() for c in word]
-        if not unicodedata.is_normalized("NFC", word) or any(x in word for x in self.special) or any(len(x) != 1 for x in lower):
-            return [len(self.library.encode(word[:i], add_special_tokens=False)) for i in range(1, len(word) + 1)]
-        text = "".join(lower)
+        special = min((x for x in self.special if x in word), key=word.index, default=None)
+        if special is not None:
+            return self._around_special(word, special)
+        if unicodedata.is_normalized("NFC", word) and all(len(c.lower()) == 1 for c in word):
+            return self._lower_counts("".join(c.lower() for c in word))
+        return self._composed_counts(word)
+
+    def _around_special(self, word: str, special: str) -> list[int]:
+        """Prefix counts of a word with a special token, which splits it; unfinished, that token is plain text."""
+        at = word.index(special)
+        counts = self.prefix_counts(word[:at]) if at else []
+        counts += [self._tokens(word[: at + i]) for i in range(1, len(special))]
+        done, rest = self._tokens(word[: at + len(special)]), word[at + len(special) :]
+        return [*counts, done, *((done + x for x in self.prefix_counts(rest)) if rest else [])]
+
+    def _composed_counts(self, word: str) -> list[int]:
+        """Prefix counts of a word that normalisation changes.
+
+        A letter and the marks behind it are normalised apart from others, so most prefixes are prefixes of the normal form too.
+        Only one that ends between a letter and a mark that changes it is encoded by itself.
+        """
+        starts = [i for i, c in enumerate(word) if not i or not (unicodedata.category(c)[0] == "M" or _JAMO.match(c))] + [len(word)]
+        parts = [_normal(word[a:b]) for a, b in zip(starts, starts[1:])]
+        whole, counts, before = self._lower_counts("".join(parts)), [], 0
+        for a, b, part in zip(starts, starts[1:], parts):
+            for i in range(a + 1, b + 1):
+                so_far = _normal(word[a:i])
+                counts.append(whole[before + len(so_far) - 1] if part.startswith(so_far) else self._tokens(word[:i]))
+            before += len(part)
+        return counts
+
+    def _tokens(self, text: str) -> int:
+        return len(self.library.encode(text, add_special_tokens=False))
+
+    def _lower_counts(self, text: str) -> list[int]:
+        """Prefix counts of a word in normal form."""
         counts, done = [], 0
         for found in self.split.finditer(text):
             piece = found[0]
@@ -189,7 +237,7 @@ class WordTable:
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """How many numbers each word has, and all their numbers one after the other."""
-        if len(self.place) > _KEPT_WORDS:
+        if len(self.place) > _KEPT_WORDS or self.used > _KEPT_NUMBERS:
             self._clear()
         hashes, sample, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
         get = self.place.get

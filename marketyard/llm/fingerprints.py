@@ -178,6 +178,7 @@ def compare_with_edits(docs: DataFrame, rarest: float = 0.001, commonest: float
     spark = docs.sparkSession
     band = spark.sparkContext.broadcast(telling_terms(docs, text_col, rarest, commonest))
     rows = docs.select(col(id_col).cast("long").alias("id"), F.coalesce(col(text_col), F.lit("")).alias("text"))
+    # Large neighbouring ids may share a place. They are in one range then, which is sorted by the ids themselves.
     rows = rows.withColumn("place", F.coalesce(F.col("id").cast("double"), F.lit(LAST)))
     wanted = max(1, int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _RANGE_BYTES))
     cuts = rows.approxQuantile("place", [i / wanted for i in range(1, wanted)], 0.2 / wanted) if wanted > 1 else []
@@ -187,6 +188,6 @@ def compare_with_edits(docs: DataFrame, rarest: float = 0.001, commonest: float
     before = spark.createDataFrame([(firsts[i - 1]["range"], x["place"]) for i, x in enumerate(firsts)], "before double, place double")
     tails = rows.join(F.broadcast(before), "place").select("id", "text", "place", F.col("before").alias("range"), F.lit(True).alias("tail"))
     ordered = ranged.select("id", "text", "place", "range", F.lit(False).alias("tail")).unionByName(tails)
-    ordered = ordered.repartition("range").sortWithinPartitions("range", "tail", "place", "text").drop("place")
+    ordered = ordered.repartition("range").sortWithinPartitions("range", "tail", F.asc_nulls_last("id"), "text").drop("place")
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return ordered.mapInArrow(_editor(band), schema)

@@ -11,7 +11,7 @@ score below which a text is rejected as being in none of the languages.
 
 from __future__ import annotations
 
-import re
+import regex
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +30,7 @@ READ_BYTES = 1 << 19
 #: Share of held-back texts that may be rejected although they were read correctly.
 REJECTED = 0.001
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
