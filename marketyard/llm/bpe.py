@@ -46,8 +46,10 @@ def _byte_symbols() -> dict[str, int]:
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-#: Words often share their first bytes; the recurrence remembers its state for beginnings of up to so many.
-_SHARED = 6
+#: Beginnings of words whose counts a worker remembers.
+_KEPT_BEGINNINGS = 1_000_000
+#: Shorter pieces are counted by encoding each new beginning, which takes a quarter of the time there.
+_LONG = 64
 
 
 class WordEncoder:
@@ -75,7 +77,7 @@ class WordEncoder:
         self.inside = {t for t in self.ranks if not t.endswith(END)}
         self.ending = {t[:-1] for t in self.ranks if t.endswith(END)}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.beginnings: dict[bytes, tuple[int, int, int]] = {}
+        self.counted: dict[str, int] = {}
         self.encoded: dict[str, list[int]] = {}
 
     def ids(self, word: str) -> list[int]:
@@ -104,48 +106,48 @@ class WordEncoder:
         return known
 
     def _piece_counts(self, piece: str) -> list[int]:
-        """Tokens of each prefix of a piece that the splitting leaves whole, in steps that do not grow with its length.
+        """Tokens of each prefix of a piece that the splitting leaves whole; equal beginnings are encoded once."""
+        if len(piece) > _LONG:
+            return self._long_piece_counts(piece)
+        counted = self.counted
+        if len(counted) >= _KEPT_BEGINNINGS:
+            counted.clear()
+        counts = []
+        for i in range(1, len(piece) + 1):
+            prefix = piece[:i]
+            n = counted.get(prefix)
+            if n is None:
+                n = counted[prefix] = len(self.merge(prefix.encode() + END))
+            counts.append(n)
+        return counts
+
+    def _long_piece_counts(self, piece: str) -> list[int]:
+        """Tokens of each prefix of a long piece, in steps that do not grow with its length.
 
         The encoding of a prefix is that of a shorter prefix and one more token, and the right token is the
         only one that would not merge differently with the token before it. ``inner`` treats the prefix as
         the start of a longer word, ``whole`` as a whole one.
         """
-        data, known, step = piece.encode(), self.beginnings, self._step
+        data, apart = piece.encode(), self._stay_apart
         inner, begin, whole = [0], [0], []
         for i in range(1, len(data) + 1):
-            if i <= _SHARED:
-                state = known.get(data[:i])
-                if state is None:
-                    if len(known) >= _KEPT_WORDS:
-                        known.clear()
-                    state = known[data[:i]] = step(data, i, inner, begin, True)
-            else:
-                state = step(data, i, inner, begin, i == len(data) or data[i] & 0xC0 != 0x80)
-            inner.append(state[0])
-            begin.append(state[1])
-            if i == len(data) or data[i] & 0xC0 != 0x80:
-                whole.append(state[2])
+            # Tokens within a word, then those that end one; the latter only count where a character ends.
+            for tokens, end in ((self.inside, b""), (self.ending, END)):
+                if end and i < len(data) and data[i] & 0xC0 == 0x80:
+                    continue
+                for j in range(max(0, i - self.longest), i):
+                    token = data[j:i]
+                    if token in tokens and (not j or apart(data[begin[j] : j], token + end)):
+                        break
+                else:
+                    raise ValueError("the vocabulary lacks single bytes")
+                if end:
+                    whole.append(inner[j] + 1)
+                else:
+                    inner.append(inner[j] + 1)
+                    begin.append(j)
         return whole
 
-    def _step(self, data: bytes, i: int, inner: list[int], begin: list[int], ends: bool) -> tuple[int, int, int]:
-        """Extend the recurrence to the first ``i`` bytes: tokens within a word, where the last begins, and tokens of a whole word."""
-        apart, low = self._stay_apart, max(0, i - self.longest)
-        for j in range(low, i):
-            token = data[j:i]
-            if token in self.inside and (not j or apart(data[begin[j] : j], token)):
-                break
-        else:
-            raise ValueError("the vocabulary lacks a byte")
-        if not ends:
-            return inner[j] + 1, j, 0
-        for k in range(low, i):
-            token = data[k:i]
-            if token in self.ending and (not k or apart(data[begin[k] : k], token + END)):
-                break
-        else:
-            raise ValueError("the vocabulary lacks a byte at the end of a word")
-        return inner[j] + 1, j, inner[k] + 1
-
     def prefix_counts(self, word: str) -> list[int]:
         """Tokens of the word's first 1, 2, ... code points, each taken as a text of its own."""
         if _PLAIN.fullmatch(word) and "'" not in word and "<|" not in word:
