@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketyard.llm.columns import col
-from marketyard.llm.list_ranking import rank_list, written
+from marketyard.llm.list_ranking import rank_list
+from marketyard.session import written
 
 #: Turn numbers, and nodes, are handled in blocks of this many, so that no group of rows is too large for a task.
 BLOCK_BITS = 12

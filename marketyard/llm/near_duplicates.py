@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketyard.llm.columns import col, packed, unpacked
 from marketyard.llm.components import connected_components, smallest_reachable
 from marketyard.llm.words import bounded_runs, find_words, mix, shingles, text_slices, window_starts
-from marketyard.session import checkpoint_dir
+from marketyard.session import checkpoint_dir, written
 
 ORDERS, STEP, DEPTH, MIN_DEPTH = 32, 4, 8, 3
 #: Neighbours compared on each side in each order.
@@ -38,6 +38,8 @@ LEADING = 2
 TILE_TEXTS, TILE_SHINGLES = 1024, 1 << 20
 #: Shingles that a tile compares at a time.
 TILE_COLUMNS = 2048
+#: Most ids that are sent to every task, to pick their texts.
+SENT_IDS = 2_000_000
 _SEEDS = mix(np.arange(1, 2 * ORDERS * STEP + 1, dtype=np.uint64)).reshape(2, -1)
 
 
@@ -166,6 +168,12 @@ def _confirmer(size: int, percent: int):
     return confirm
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with these ids. Up to ``SENT_IDS`` ids are sent to every task, so that other texts are never shuffled."""
+    ids = written(ids.distinct(), "text-ids")
+    return texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+
+
 def _crowd_tiles(members: DataFrame) -> DataFrame:
     """Deal out documents that share a prefix with more others than neighbours reach, to be compared in tiles.
 
@@ -245,8 +253,10 @@ def group_near_duplicates(
     pairs = found.select("a", "b", "orders", "leads").unionByName(across).where("a != b")
 
     def confirmed(some: DataFrame) -> DataFrame:
-        joined = some.select("a", "b").join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
-        joined = joined.join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b")
+        some = written(some.select("a", "b"), "candidates")
+        chosen = _texts_of(texts, some.select(F.explode(F.array("a", "b")).alias("id")))
+        joined = some.join(chosen.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
+        joined = joined.join(chosen.withColumnsRenamed({"id": "b", "text": "text_b"}), "b").select("a", "b", "text_a", "text_b")
         return joined.mapInArrow(_confirmer(shingle_words, percent), "a long, b long").distinct().checkpoint()
 
     both_ways = pairs.select("a", "b", "orders", F.explode(F.array("a", "b")).alias("id"))
@@ -261,7 +271,8 @@ def group_near_duplicates(
     parts = connected_components(links.unionByName(confirmed(apart.select("a", "b").distinct().join(closest, ["a", "b"], "left_anti"))))
 
     members = classes.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    tiles = _crowd_tiles(members).join(texts, "id")
+    tiles = written(_crowd_tiles(members), "crowd-tiles")
+    tiles = tiles.join(_texts_of(texts, tiles.select("id")), "id")
     further = tiles.groupBy("crowd", "low", "high").applyInArrow(_tile_comparer(shingle_words, percent), "a long, b long").distinct().checkpoint()
     if not further.isEmpty():
         parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(further))
