@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the chance that it is toxic; a quarter of the labels is held out from training."""
     docs = _documents(spark, folder, "doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~_held_out(4, 2)).join(labels, "doc_id").select("text", "toxic"))
+    model = fit_toxicity(docs, labels=labels.where(~_held_out(4, 2)))
     scored = score_toxicity(docs, model).select("doc_id", _held_out(4, 2).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketyard.session import written
+
 
 def even_shares(counts: list[int], most: int) -> list[int]:
     """How many to take of each kind: all of small ones, equal numbers of the others, ``most`` in total."""
@@ -17,14 +19,16 @@ def even_shares(counts: list[int], most: int) -> list[int]:
     return taken
 
 
-def draw_by_label(rows: DataFrame, most: int, label: Column, seed: int = 0) -> tuple[list[str], list, dict]:
+def draw_by_label(rows: DataFrame, most: int, label: Column, seed: int = 0, labels: DataFrame | None = None) -> tuple[list[str], list, dict]:
     """Draw at most ``most`` distinct texts at random, as evenly over the labels as their numbers allow.
 
-    ``rows`` has ``text`` and ``label``; the aggregate ``label`` decides between the labels of equal texts. Returns the
+    ``rows`` has ``text`` and ``label``; the aggregate ``label`` decides between the labels of equal texts. Instead, ``labels``
+    may have the ``label`` of each ``id``, and ``rows`` the ``text``; they meet by hashes of the texts, which are never shuffled whole. Returns the
     texts, their labels, and how many distinct texts each label has. Of more labels than ``most``, the rarest get none.
     """
     key = F.xxhash64(F.lit(seed), "text").alias("key")
-    keyed = rows.select(key, "label").groupBy("key").agg(label.alias("label"))
+    marked = rows.select(key, "label") if labels is None else rows.select("id", key).join(labels, "id").select("key", "label")
+    keyed = written(marked.groupBy("key").agg(label.alias("label")), "labelled-texts")
     counts = {r["label"]: r["n"] for r in keyed.groupBy("label").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "label").limit(most).collect()}
     if not counts:
         return [], [], {}

@@ -181,14 +181,23 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, weights: np.ndarr
     return ToxicityModel(learn_lexicon(texts, labels), grow_trees(x, labels), *isotonic(held, labels, weights))
 
 
-def fit_toxicity(labelled: DataFrame, max_texts: int = 4000, text_col: str = "text", label_col: str = "toxic", seed: int = 0) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame, max_texts: int = 4000, text_col: str = "text", label_col: str = "toxic", seed: int = 0,
+    labels: DataFrame | None = None, id_col: str = "doc_id",
+) -> ToxicityModel:
     """Train on a random sample of at most ``max_texts`` texts labelled 0 or 1; rows without a label are ignored.
 
-    Equal texts count once, as toxic if any of them is. Toxic and other texts each give up to half of the sample, and more
-    if there are fewer of the other kind; the calibration weights them back to their true shares.
+    Labels are in ``labelled``, or in a table ``labels`` of their own, which shares ``id_col`` with it. Equal texts count once, as toxic
+    if any of them is. Toxic and other texts each give up to half of the sample, and more if there are fewer of the other kind; the
+    calibration weights them back to their true shares.
     """
-    rows = labelled.select(F.coalesce(col(text_col), F.lit("")).alias("text"), col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
-    texts, labels, counts = draw_by_label(rows, max_texts, F.max("label"), seed)
+    text, label = F.coalesce(col(text_col), F.lit("")).alias("text"), col(label_col).cast("int").alias("label")
+    if labels is None:
+        rows = labelled.select(text, label).where("label IN (0, 1)")
+    else:
+        rows = labelled.select(col(id_col).alias("id"), text)
+        labels = labels.select(col(id_col).alias("id"), label).where("label IN (0, 1)")
+    texts, labels, counts = draw_by_label(rows, max_texts, F.max("label"), seed, labels)
     if not texts:
         return ToxicityModel({}, Trees(), np.zeros(1), np.zeros(1))
     drawn = Counter(labels)
