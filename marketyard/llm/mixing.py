@@ -134,7 +134,7 @@ def plan_mix(
         return named.withColumn("block", F.pmod(F.xxhash64("ticket"), F.col("n_blocks")))
 
     blocks = dealt(measured).groupBy("rank", "block", "passes", "rest", "n_blocks").agg(
-        F.sum("size").alias("words"), F.collect_list(F.struct("ticket", "size")).alias("documents")
+        F.sum("size").alias("words"), F.collect_list(F.when(F.col("size") > 0, F.struct("ticket", "size"))).alias("documents")
     )
     before = Window.partitionBy("rank").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("room", F.col("rest") - F.coalesce(F.sum("words").over(before), F.lit(0)))
@@ -161,7 +161,7 @@ def plan_mix(
 
     planned = dealt(rows).join(decided, ["rank", "block"])
     listed = F.coalesce(F.col("listed.shard"), F.array().cast("array<long>"))
-    left_out = F.col("taken").isNotNull() & ~F.coalesce(F.array_contains("taken", F.col("ticket")), F.lit(False))
+    left_out = F.col("taken").isNotNull() & (F.col("size") > 0) & ~F.coalesce(F.array_contains("taken", F.col("ticket")), F.lit(False))
     chosen = F.when(left_out, F.slice(listed, F.lit(1), F.col("passes").cast("int"))).otherwise(listed)
     planned = planned.withColumn("shards", chosen)
     return unpacked(
