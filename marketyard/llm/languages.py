@@ -142,11 +142,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                 names = np.where(readable, np.array(model.languages, object)[best], UNKNOWN)
                 score = np.where(readable, score, 0.0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(low, len(texts)), pa.array(names, pa.string()), pa.array(score), pa.array(~readable | (score < model.least))],
-                    ["row", "lang_pred", "score", "rejected"],
+                    [batch.column("row").slice(low, len(texts)), texts, pa.array(names, pa.string()), pa.array(score), pa.array(~readable | (score < model.least))],
+                    ["row", "text", "lang_pred", "score", "rejected"],
                 )
 
-    rows = packed(docs, None, text=F.coalesce(col(text_col), F.lit("")))
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")).schema
-    scored = rows.mapInArrow(identify, schema)
-    return unpacked(scored, docs.columns, **{c: F.col(c) for c in ("lang_pred", "score", "rejected")})
+    rows = packed(docs, text_col, text=col(text_col))
+    schema = rows.select("row", "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("rejected")).schema
+    found = {c: F.col(c) for c in ("lang_pred", "score", "rejected")}
+    return unpacked(rows.mapInArrow(identify, schema), docs.columns, **({text_col: F.col("text")} | found))

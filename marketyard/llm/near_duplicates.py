@@ -38,6 +38,8 @@ LEADING = 2
 TILE_TEXTS, TILE_SHINGLES = 1024, 1 << 20
 #: Shingles that a tile compares at a time.
 TILE_COLUMNS = 2048
+#: Shingles take some forty times the memory of their text while they are made, so texts are read in small slices.
+READ_BYTES = 1 << 20
 #: Most ids that are sent to every task, to pick their texts.
 SENT_IDS = 2_000_000
 _SEEDS = mix(np.arange(1, 2 * ORDERS * STEP + 1, dtype=np.uint64)).reshape(2, -1)
@@ -78,7 +80,7 @@ def _signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def _describer(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, texts in text_slices(batch.column("text")):
+            for low, texts in text_slices(batch.column("text"), READ_BYTES):
                 hashes, first = shingle_sets(texts, size)
                 counts = np.diff(first)
                 full = np.flatnonzero(counts)
@@ -155,7 +157,7 @@ def _confirmer(size: int, percent: int):
         for batch in batches:
             a, b = batch.column("text_a"), batch.column("text_b")
             lengths = [np.array([len(x) for x in y.cast(pa.binary()).to_pylist()], np.int64) for y in (a, b)]
-            for low, high in bounded_runs(np.concatenate([[0], np.cumsum(sum(lengths))])):
+            for low, high in bounded_runs(np.concatenate([[0], np.cumsum(sum(lengths))]), READ_BYTES):
                 sets = [shingle_sets(x.slice(low, high - low), size) for x in (a, b)]
                 rows = np.concatenate([np.repeat(np.arange(high - low), np.diff(first)) for _, first in sets])
                 hashes = np.concatenate([h for h, _ in sets])
@@ -202,17 +204,20 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
 def _tile_comparer(size: int, percent: int):
     def compare(tile: pa.Table) -> pa.Table:
         """Links between the components of a tile."""
-        sets = [shingle_sets(texts, size) for _, texts in text_slices(tile["text"])]
+        sets = [shingle_sets(texts, size) for _, texts in text_slices(tile["text"], READ_BYTES)]
         hashes, counts = np.concatenate([h for h, _ in sets]), np.concatenate([np.diff(first) for _, first in sets])
-        of, component, place = np.repeat(np.arange(len(counts)), counts), tile["component"].to_numpy(), tile["tile"].to_numpy()
-        _, code, spread = np.unique(hashes, return_inverse=True, return_counts=True)
-        shared = spread > 1
-        of, code = of[shared[code]], (np.cumsum(shared) - 1)[code[shared[code]]]
-        order = np.argsort(code, kind="stable")
-        of, code = of[order], code[order]
+        component, place = tile["component"].to_numpy(), tile["tile"].to_numpy()
+        # Shingles in order, as small numbers, without those that only one text has.
+        order = np.argsort(hashes)
+        of, hashes = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order], hashes[order]
+        edge = np.ones(len(hashes) + 1, bool)
+        edge[1:-1] = hashes[1:] != hashes[:-1]
+        shared = ~(edge[1:] & edge[:-1])
+        of, code = of[shared], np.cumsum(edge[:-1][shared], dtype=np.int32) - 1
+        del order, hashes
         left, right = np.flatnonzero(place == tile["low"][0].as_py()), np.flatnonzero(place == tile["high"][0].as_py())
         both = np.zeros((len(left), len(right)), np.float32)
-        for low in range(0, int(shared.sum()), TILE_COLUMNS):
+        for low in range(0, int(code[-1]) + 1 if len(code) else 0, TILE_COLUMNS):
             some = slice(*np.searchsorted(code, [low, low + TILE_COLUMNS]))
             holds = np.zeros((len(counts), TILE_COLUMNS), np.float32)
             holds[of[some], code[some] - low] = 1
