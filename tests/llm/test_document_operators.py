@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import random
@@ -198,6 +199,24 @@ def test_edited_copies_are_alike_and_other_texts_are_not(docs, rows):
     assert np.mean([r["near_edited"] for r in plain]) > 0.3 > 0.1 > np.mean([r["near_next"] for r in plain])
 
 
+def test_edits_follow_large_ids_one_by_one(spark):
+    # As doubles, these neighbouring ids would all be equal.
+    texts = {2**60 + i: f"{'xyz' * (30 - i)} words of {i} " * 3 for i in range(20)}
+    got = compare_with_edits(spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4)).collect()
+    ids = sorted(texts)
+    for r in got:
+        own, following = texts[r["doc_id"]], texts[ids[(ids.index(r["doc_id"]) + 1) % 20]]
+        edited = own[: len(own) - len(own) // 4] + following[: len(own) // 4]
+        assert r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_very_long_words_with_an_accent_apart():
+    encoder, word = word_encoder(open(TOKENIZER, encoding="utf-8").read()), "\u4e2d\u6587" * 50_000 + "e\u0301" + "\u5b57" * 9
+    counts = encoder.prefix_counts(word)
+    for i in (1, 777, 100_000, 100_001, 100_002, len(word)):
+        assert counts[i - 1] == len(encoder.library.encode(word[:i], add_special_tokens=False))
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     """Sentences are made up from a few words per language; one made-up word stands for an insult."""
     rng = random.Random(5)
