@@ -220,7 +220,8 @@ def load_fact_line_items(
         if wh.exists("dim_product")
         else families["product_list"].select("product_id")
     )
-    pairs = T.line_item_pairs(src.df, families["line_item_data_products"], pairing)
+    # The checks, the quarantine and the numbering all read the pairs, so they are stored once.
+    pairs = written(T.line_item_pairs(src.df, families["line_item_data_products"], pairing), "line-pairs")
     checked = T.line_item_rows(pairs, products, _order_keys(wh, families))
     rejected = _quarantine(wh, "fact_line_items", checked.rejected, load_id)
     append_table(
