@@ -29,7 +29,7 @@ _PLAIN = re.compile(r"[\x21-\x7e¡-±´-¸º»¿-įı-ɏ]+")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _split_plain = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+").findall
 #: Entries, and numbers held by them, that a worker remembers before it starts anew; longer pieces are not remembered.
-_KEPT_WORDS, _KEPT_PAIRS, _KEPT_NUMBERS, _KEPT_LENGTH = 250_000, 250_000, 8_000_000, 64
+_KEPT_WORDS, _KEPT_PIECES, _KEPT_PAIRS, _KEPT_NUMBERS, _KEPT_LENGTH = 700_000, 250_000, 250_000, 8_000_000, 64
 
 
 #: Korean vowels and final consonants, which join the syllable before them.
@@ -89,7 +89,7 @@ class WordEncoder:
             ids = known.get(piece)
             if ids is None:
                 ids = self.merge(piece.encode() + END)
-                if len(known) >= _KEPT_WORDS:
+                if len(known) >= _KEPT_PIECES:
                     known.clear()
                 if len(piece) <= _KEPT_LENGTH:
                     known[piece] = ids
