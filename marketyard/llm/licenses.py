@@ -14,7 +14,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketyard.llm.columns import col, packed, unpacked
@@ -99,14 +99,6 @@ def _terms(text):
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[\p{N}]+)*"), F.lit(0))
 
 
-def _weights(lines: DataFrame, rarity: DataFrame, unseen: float) -> DataFrame:
-    """The normalised TF-IDF vector of each ``line``, as rows of ``line``, ``term`` and ``weight``."""
-    counts = lines.select("line", F.explode(_terms("text")).alias("term")).groupBy("line", "term").agg(F.count("*").alias("n"))
-    raw = counts.join(F.broadcast(rarity), "term", "left").select("line", "term", ((F.log("n") + 1) * F.coalesce("rarity", F.lit(unseen))).alias("raw"))
-    length = raw.groupBy("line").agg(F.sqrt(F.sum(F.col("raw") ** 2)).alias("length"))
-    return raw.join(length, "line").select("line", "term", (F.col("raw") / F.col("length")).alias("weight"))
-
-
 def _rarity(texts: list[str]) -> tuple[dict[str, float], float]:
     """The inverse document frequency of every term of the texts, and that of other terms."""
     spread = Counter(t for x in texts for t in set(_plain_terms(x)))
@@ -115,43 +107,90 @@ def _rarity(texts: list[str]) -> tuple[dict[str, float], float]:
 
 
 def _plain_terms(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+(?:\.[^\W_]+)*", text.lower())
+    """The same terms as ``_terms``, for known texts."""
+    return re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())
 
 
-def _may_match(text, least: float, known: list[tuple[str, str]]):
-    """Whether a text can reach a cosine of ``least`` with a known one.
+def _doubles(rows: list[list[float]]):
+    """The numbers of all rows as one constant array; a single text keeps the plan small."""
+    return F.split(F.lit(" ".join(str(x) for row in rows for x in row)), " ").cast("array<double>")
 
-    A cosine is at most the length of the part of the known text's vector whose terms the text holds.
-    """
-    rarity, _ = _rarity([x for _, x in known])
-    shares: dict[str, list[float]] = {t: [0.0] * len(known) for t in rarity}
-    for i, (_, one) in enumerate(known):
-        raw = {t: ((math.log(n) + 1) * rarity[t]) ** 2 for t, n in Counter(_plain_terms(one)).items()}
-        for t, x in raw.items():
-            shares[t][i] = x / sum(raw.values())
-    terms, limit = list(shares), least**2 - 1e-9
-    # Two quicker bounds come first: how many terms it takes at least, and the largest share of each in any text.
-    fewest = min(int(np.searchsorted(np.cumsum(sorted(x, reverse=True)), limit)) + 1 for x in zip(*shares.values()))
-    held = F.array_intersect(_terms(text), F.lit(terms))
-    places = F.transform(held, lambda t: F.array_position(F.lit(terms), t).cast("int"))
-    largest = F.lit([max(x) for x in shares.values()])
-    most = F.aggregate(places, F.lit(0.0), lambda total, i: total + F.element_at(largest, i))
-    each = F.array(*(F.lit(x) for x in shares.values()))
-    sums = F.aggregate(places, F.lit([0.0] * len(known)), lambda total, i: F.zip_with(total, F.element_at(each, i), lambda x, y: x + y))
-    return F.when(F.size(held) < fewest, False).when(most < limit, False).otherwise(F.array_max(sums) >= limit)
-
-
-def match_notices(spark: SparkSession, lines: DataFrame, least: float, known: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """The licence of every ``line`` whose ``text`` is like a known one: ``line``, ``license`` and ``score``."""
-    notices = spark.createDataFrame([(i, *x) for i, x in enumerate(known)], "line int, license string, text string")
-    rarities, unseen = _rarity([x for _, x in known])
-    rarity = spark.createDataFrame(list(rarities.items()), "term string, rarity double")
-    weights = _weights(notices, rarity, unseen).join(notices.select("line", "license"), "line")
-    weights = weights.select("term", "license", F.col("line").alias("notice"), F.col("weight").alias("known"))
-    shared = _weights(lines, rarity, unseen).join(F.broadcast(weights), "term")
-    scores = shared.groupBy("line", "license", "notice").agg(F.sum(F.col("weight") * F.col("known")).alias("score")).where(F.col("score") >= least)
-    best = scores.groupBy("line").agg(F.max(F.struct("score", "license")).alias("best"))
-    return best.select("line", "best.license", F.least("best.score", F.lit(1.0)).alias("score"))
+
+def _bind(value, use):
+    """``use`` of a value that is computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+class _Matcher:
+    """Compares texts with known ones by the cosine of their TF-IDF vectors, each text within its own row."""
+
+    def __init__(self, known: list[tuple[str, str]], least: float):
+        self.least, self.licences = least, [x for x, _ in known]
+        self.rarity, self.unseen = _rarity([x for _, x in known])
+        self.terms = list(self.rarity)
+        vectors = []
+        for _, text in known:
+            raw = {t: (math.log(n) + 1) * self.rarity[t] for t, n in Counter(_plain_terms(text)).items()}
+            length = math.sqrt(sum(x * x for x in raw.values()))
+            vectors.append([raw.get(t, 0.0) / length for t in self.terms])
+        #: For every term its weight in each known text.
+        self.weights = [list(x) for x in zip(*vectors)]
+
+    def _of_term(self, rows: list[list[float]], place):
+        """The numbers of the term at a place, counted from 1."""
+        width = len(self.licences)
+        return F.slice(_doubles(rows), (place - 1) * width + 1, F.lit(width))
+
+    def may_match(self, text):
+        """Whether a text, or any part of it, can reach the least cosine.
+
+        A cosine is at most the length of the part of the known text's vector whose terms the text holds.
+        """
+        shares, limit = [[x * x for x in row] for row in self.weights], self.least**2 - 1e-9
+        # Two quicker bounds come first: how many terms it takes at least, and the largest share of each in any text.
+        fewest = min(int(np.searchsorted(np.cumsum(sorted(x, reverse=True)), limit)) + 1 for x in zip(*shares))
+
+        def by_place(places):
+            most = F.aggregate(places, F.lit(0.0), lambda total, i: total + F.element_at(_doubles([[max(x) for x in shares]]), i))
+            none = _doubles([[0.0] * len(self.licences)])
+            sums = F.aggregate(places, none, lambda total, i: F.zip_with(total, self._of_term(shares, i), lambda x, y: x + y))
+            return F.when(most < limit, False).otherwise(F.array_max(sums) >= limit)
+
+        def by_term(held):
+            places = F.transform(held, lambda t: F.array_position(F.lit(self.terms), t).cast("int"))
+            return F.when(F.size(held) < fewest, False).otherwise(_bind(places, by_place))
+
+        return _bind(F.array_intersect(_terms(text), F.lit(self.terms)), by_term)
+
+    def closest(self, text):
+        """The score and licence of the known text with the highest cosine; null below the least one."""
+        rarities, none = _doubles([list(self.rarity.values())]), _doubles([[0.0] * len(self.licences)])
+
+        def counted(words, starts):
+            """Each distinct word's place among the known terms, 0 if it is none, and its weight."""
+
+            def entry(start, k):
+                place = F.array_position(F.lit(self.terms), F.get(words, start)).cast("int")
+                times = F.log((F.get(starts, k + 1) - start).cast("double")) + 1
+                return _bind(place, lambda i: F.struct(i.alias("place"), (times * F.when(i > 0, F.get(rarities, i - 1)).otherwise(self.unseen)).alias("weight")))
+
+            return F.transform(F.slice(starts, F.lit(1), F.size(starts) - 1), entry)
+
+        def best(entries):
+            length = F.sqrt(F.aggregate(entries, F.lit(0.0), lambda total, x: total + x["weight"] * x["weight"]))
+            shared = F.filter(entries, lambda x: x["place"] > 0)
+            dots = F.aggregate(shared, none, lambda total, x: F.zip_with(total, self._of_term(self.weights, x["place"]), lambda y, w: y + w * x["weight"]))
+            # Rounded, so that equally good licences tie whatever order their sums were made in.
+            cosines = _bind(length, lambda length: F.transform(dots, lambda x: F.round(x / length, 9)))
+            named = F.zip_with(cosines, F.lit(self.licences), lambda x, name: F.struct(x.alias("score"), name.alias("license")))
+            return _bind(F.array_max(named), lambda top: F.when(top["score"] >= self.least, top))
+
+        def from_words(words):
+            # A word starts where it differs from the one before it; the end of the list closes the last one.
+            starts = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1)))
+            return _bind(starts, lambda starts: _bind(counted(words, starts), best))
+
+        return _bind(F.array_sort(_terms(text)), lambda words: F.when(F.size(words) > 0, from_words(words)))
 
 
 def _passages(text):
@@ -182,23 +221,21 @@ def scan_licenses(files: DataFrame, least: float = 0.6, path_col: str = "path",
     Paths use slashes; a null path has no directory above it, and a null text no notice. Rows that
     repeat a path share its licence.
     """
-    spark = files.sparkSession
     path = col(path_col).cast("string")
-    checkpoint_dir(spark)
+    checkpoint_dir(files.sparkSession)
     file_name = F.regexp_extract("path", r"[^/]*$", 0)
-    texts = files.select(path.alias("path"), col(text_col).alias("text"))
-    whole = [(x.stem, x.read_text(encoding="utf-8")) for x in sorted(TEXTS.glob("*.txt"))]
-    found = []
-    for passages, known in (
-        (texts.select("path", F.explode(_passages(F.col("text"))).alias("text")), NOTICES),
-        (texts.where(file_name.rlike(LICENCE_FILE)), whole),
-    ):
-        passages = passages.where(_may_match(F.col("text"), least, known)).distinct().checkpoint()
-        matched = match_notices(spark, passages.select(F.xxhash64("text").alias("line"), "text").distinct(), least, known)
-        found.append(passages.select("path", F.xxhash64("text").alias("line")).join(matched, "line").select("path", "score", "license"))
-    tagged = texts.where(F.col("text").contains("SPDX-License-Identifier:")).select("path", F.lit(1.0).alias("score"), _tagged(F.col("text")).alias("license"))
-    own = found[0].unionByName(found[1]).unionByName(tagged.where("license IS NOT NULL"))
-    own = own.groupBy("path").agg(F.max(F.struct("score", "license")).alias("own"))
+    notices = _Matcher(NOTICES, least)
+    whole = _Matcher([(x.stem, x.read_text(encoding="utf-8")) for x in sorted(TEXTS.glob("*.txt"))], least)
+    text = F.col("text")
+    noticed = F.transform(F.filter(_passages(text), notices.may_match), notices.closest)
+    licence = F.when(file_name.rlike(LICENCE_FILE) & whole.may_match(text), whole.closest(text))
+    tag = F.when(text.contains("SPDX-License-Identifier:"), _tagged(text))
+    tag = F.when(tag.isNotNull(), F.struct(F.lit(1.0).alias("score"), tag.alias("license")))
+    marks = F.concat(F.when(notices.may_match(text), noticed).otherwise(F.array()), F.array(licence, tag))
+    own = files.select(path.alias("path"), col(text_col).cast("string").alias("text")).where("path IS NOT NULL AND text IS NOT NULL")
+    # The outer form keeps Spark from computing the array a second time in a filter of its own.
+    own = own.select("path", F.explode_outer(marks).alias("own")).where("own IS NOT NULL")
+    own = own.groupBy("path").agg(F.max("own").alias("own")).checkpoint()
 
     def directory(of):
         return F.regexp_replace(of, r"/?[^/]*$", "")

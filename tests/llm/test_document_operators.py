@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -242,6 +244,40 @@ def test_licences_come_from_notices_and_the_nearest_directory(spark):
     }
 
 
+def test_equally_good_licence_files_tie_and_empty_tables_have_no_licences(spark):
+    files = [("d/LICENSE-1", "Released under the MIT License"), ("d/LICENSE-2", "Licensed under the Apache License, Version 2.0"), ("d/x", "code"), ("d/y", "")]
+    got = {r["path"]: (r["license"], r["score"]) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got["d/x"] == got["d/y"] == ("MIT", 1.0) and got["d/LICENSE-2"] == ("Apache-2.0", 1.0)
+    empty = scan_licenses(spark.createDataFrame([], "path string, text string, license int"))
+    assert empty.columns == ["path", "text", "license", "score", "licensed_by"] and empty.count() == 0
+
+
+def test_notice_scores_equal_plain_cosines(spark):
+    """Each made-up line scores as a dictionary version of the cosine says, and nothing below the limit is reported."""
+
+    def terms(text):
+        return re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", text.lower())
+
+    def vector(text):
+        raw = {t: (math.log(n) + 1) * rarity.get(t, unseen) for t, n in Counter(terms(text)).items()}
+        length = math.sqrt(sum(x * x for x in raw.values()))
+        return {t: x / length for t, x in raw.items()}
+
+    spread = Counter(t for _, x in NOTICES for t in set(terms(x)))
+    rarity, unseen = {t: math.log((len(NOTICES) + 1) / (n + 1)) + 1 for t, n in spread.items()}, math.log(len(NOTICES) + 1) + 1
+    draw = random.Random(5)
+    lines = []
+    for _, notice in NOTICES * 4:
+        words = notice.split()
+        lines.append(" ".join(x for w in words for x in draw.choice([[w], [w], [w], [w, w], [], ["other"]])))
+    got = {r["path"]: r["score"] for r in scan_licenses(spark.createDataFrame(list(enumerate(lines)), "path string, text string")).collect()}
+    known = [vector(x) for _, x in NOTICES]
+    for i, line in enumerate(lines):
+        mine = vector(line)
+        best = max(sum(w * k.get(t, 0.0) for t, w in mine.items()) for k in known)
+        assert (got[str(i)] is None) == (best < 0.6) and (best < 0.6 or abs(got[str(i)] - best) < 1e-8), line
+
+
 def test_standard_headers_tags_and_whole_licences(spark):
     gnu = "# This {} is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope that it will be useful,\nimport os\n"
     creative = "This work is licensed under the Creative Commons {} 4.0\nInternational License. To view a copy of this license, visit\nhttp://creativecommons.org/licenses/{}/4.0/.\n"
