@@ -136,6 +136,10 @@ class _Matcher:
         #: For every term its weight in each known text.
         self.weights = [list(x) for x in zip(*vectors)]
 
+    def _places(self, held):
+        """The places of known terms, counted from 1."""
+        return F.transform(held, lambda t: F.array_position(F.lit(self.terms), t).cast("int"))
+
     def _of_term(self, rows: list[list[float]], place):
         """The numbers of the term at a place, counted from 1."""
         width = len(self.licences)
@@ -157,8 +161,7 @@ class _Matcher:
             return F.when(most < limit, False).otherwise(F.array_max(sums) >= limit)
 
         def by_term(held):
-            places = F.transform(held, lambda t: F.array_position(F.lit(self.terms), t).cast("int"))
-            return F.when(F.size(held) < fewest, False).otherwise(_bind(places, by_place))
+            return F.when(F.size(held) < fewest, False).otherwise(_bind(self._places(held), by_place))
 
         return _bind(F.array_intersect(_terms(text), F.lit(self.terms)), by_term)
 
@@ -166,11 +169,11 @@ class _Matcher:
         """The score and licence of the known text with the highest cosine; null below the least one."""
         rarities, none = _doubles([list(self.rarity.values())]), _doubles([[0.0] * len(self.licences)])
 
-        def counted(words, starts):
+        def counted(words, starts, held, places):
             """Each distinct word's place among the known terms, 0 if it is none, and its weight."""
 
             def entry(start, k):
-                place = F.array_position(F.lit(self.terms), F.get(words, start)).cast("int")
+                place = F.coalesce(F.get(places, F.array_position(held, F.get(words, start)).cast("int") - 1), F.lit(0))
                 times = F.log((F.get(starts, k + 1) - start).cast("double")) + 1
                 return _bind(place, lambda i: F.struct(i.alias("place"), (times * F.when(i > 0, F.get(rarities, i - 1)).otherwise(self.unseen)).alias("weight")))
 
@@ -188,7 +191,11 @@ class _Matcher:
         def from_words(words):
             # A word starts where it differs from the one before it; the end of the list closes the last one.
             starts = F.filter(F.sequence(F.lit(0), F.size(words)), lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i - 1)))
-            return _bind(starts, lambda starts: _bind(counted(words, starts), best))
+            # The few known terms that the text holds are looked up once; its words are then sought among those only.
+            held = F.array_intersect(words, F.lit(self.terms))
+            found = _bind(held, lambda held: F.struct(held.alias("held"), self._places(held).alias("places")))
+            parts = F.struct(starts.alias("starts"), found.alias("found"))
+            return _bind(parts, lambda x: _bind(counted(words, x["starts"], x["found"]["held"], x["found"]["places"]), best))
 
         return _bind(F.array_sort(_terms(text)), lambda words: F.when(F.size(words) > 0, from_words(words)))
 
