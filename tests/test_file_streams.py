@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from marketyard.operators.integrity import KeyViolationError
-from marketyard.streaming.files import upsert_customers
+from marketyard.streaming.files import upsert_customers, upsert_fact_orders
 from marketyard.warehouse import Warehouse
 
 
@@ -37,6 +37,16 @@ def test_customer_arrivals_write_only_their_own_rows(spark, tmp_dir):
     assert written_rows(spark, wh, "dim_customer") == [0, 2, 1, 1]
 
 
+def test_order_arrivals_write_only_their_own_rows(spark, tmp_dir):
+    landing = land(f"{tmp_dir}/in", [[("o1", "m1"), ("o2", "m1")], [("o2", "m2")]], "order_id string, merchant_id string, source_file string, source_row long")
+    delays = spark.createDataFrame([("o2", 3, "f", 1)], "order_id string, delay_in_days long, source_file string, source_row long")
+    orders = spark.createDataFrame([("o1", "u1", "f", 1)], "order_id string, user_id string, source_file string, source_row long")
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    got = upsert_fact_orders(spark, *landing, delays, orders, wh, f"{tmp_dir}/checkpoint")
+    assert sorted((r["order_id"], r["merchant_id"], r["user_id"], r["delay_in_days"]) for r in got.collect()) == [("o1", "m1", "u1", None), ("o2", "m2", None, 3)]
+    assert written_rows(spark, wh, "fact_orders") == [0, 2, 1]
+
+
 def test_an_upsert_with_a_repeated_key_changes_nothing(spark, tmp_dir):
     wh = Warehouse(spark, tmp_dir)
     wh.upsert("t", spark.createDataFrame([("a", 1)], "k string, v int"), "k", "one")
