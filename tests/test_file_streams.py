@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from marketyard.operators.integrity import KeyViolationError
-from marketyard.streaming.files import upsert_customers, upsert_fact_orders
+from marketyard.streaming.files import daily_order_counts, upsert_customers, upsert_fact_orders
 from marketyard.warehouse import Warehouse
 
 
@@ -53,3 +53,13 @@ def test_an_upsert_with_a_repeated_key_changes_nothing(spark, tmp_dir):
     with pytest.raises(KeyViolationError):
         wh.upsert("t", spark.createDataFrame([("a", 2), ("a", 3)], "k string, v int"), "k", "two")
     assert [tuple(r) for r in wh.read("t").collect()] == [("a", 1)]
+
+
+@pytest.mark.parametrize("watermark,want", [(None, [("01", 2, 1, 4, 0), ("20", 1, 1, 1, 0)])])
+def test_late_rows_add_only_new_orders_to_their_day(spark, tmp_dir, watermark, want):
+    first, late = "2024-01-01", "2024-01-20"
+    files = [[("o1", "u1", first), ("o1", "u1", first)], [("o2", "u1", late)], [("o1", "u1", first), ("o3", None, first)]]
+    landing = land(f"{tmp_dir}/in", files, "order_id string, user_id string, transaction_date string, source_file string, source_row long")
+    got = daily_order_counts(spark, *landing, Warehouse(spark, f"{tmp_dir}/wh"), f"{tmp_dir}/checkpoint", watermark)
+    rows = [(f"{r['day']:%d}", r["orders"], r["customers"], r["rows"], r["dropped"]) for r in got.collect()]
+    assert sorted(rows) == want
