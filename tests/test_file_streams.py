@@ -55,7 +55,7 @@ def test_an_upsert_with_a_repeated_key_changes_nothing(spark, tmp_dir):
     assert [tuple(r) for r in wh.read("t").collect()] == [("a", 1)]
 
 
-@pytest.mark.parametrize("watermark,want", [(None, [("01", 2, 1, 4, 0), ("20", 1, 1, 1, 0)])])
+@pytest.mark.parametrize("watermark,want", [(None, [("01", 2, 1, 4, 0), ("20", 1, 1, 1, 0)]), (10, [("01", 1, 1, 2, 2), ("20", 1, 1, 1, 0)])])
 def test_late_rows_add_only_new_orders_to_their_day(spark, tmp_dir, watermark, want):
     first, late = "2024-01-01", "2024-01-20"
     files = [[("o1", "u1", first), ("o1", "u1", first)], [("o2", "u1", late)], [("o1", "u1", first), ("o3", None, first)]]
