@@ -233,11 +233,16 @@ def order_value_percentiles(star) -> DataFrame:
     return exact_percentiles(order_values(star), "month", "value", "order_id", (50, 90, 99))
 
 
-def approx_customers_per_merchant_month(star, rsd: float = 0.01) -> DataFrame:
-    """Distinct customers per merchant and month estimated with HyperLogLog++ (relative error ``rsd``)."""
+def approx_customers_per_merchant_month(star, lg_size: int = 14) -> DataFrame:
+    """Distinct customers per merchant and month estimated with HyperLogLog sketches of up to 2^``lg_size`` registers.
+
+    A sketch grows with the customers it has seen, so the many small groups take little memory. At the default size the relative
+    error is below 1%.
+    """
     o = star.fact_orders.where(F.col("user_id").isNotNull() & F.col("transaction_date").isNotNull())
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), lg_size)
     return o.groupBy("merchant_id", month_of("transaction_date").alias("month")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("customers_estimate")
+        F.hll_sketch_estimate(sketch).cast("bigint").alias("customers_estimate")
     )
 
 

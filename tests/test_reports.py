@@ -87,3 +87,18 @@ def test_products_bought_together(spark):
     lines = [("1", "a"), ("1", "b"), ("1", "b"), ("2", "a"), ("2", None), ("3", "b"), ("3", "a"), ("4", "c")]
     star = SimpleNamespace(line_items=spark.createDataFrame(lines, "order_id string, product_id string"))
     assert [tuple(r) for r in products_bought_together(star).collect()] == [("a", "b", 2, 3, 2, 2 * 4 / 6)]
+
+
+def test_customer_estimates_are_close_and_small_groups_take_small_sketches(spark):
+    class Star:
+        fact_orders = spark.range(6000).selectExpr(
+            "if(id < 40, 'small', 'large') AS merchant_id", "if(id = 0, '', concat('U', id % 5000)) AS user_id",
+            "timestamp_ntz'2024-05-07 10:00:00' AS transaction_date",
+        )
+
+    found = R.approx_customers_per_merchant_month(Star)
+    # This aggregate has a buffer of full size for every group.
+    assert "approx_count_distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
+    counts = {r["merchant_id"]: r["customers_estimate"] for r in found.collect()}
+    assert counts["small"] == 40
+    assert abs(counts["large"] - 5000) < 150
