@@ -1,8 +1,8 @@
 """Lenient timestamp parsing over a fixed list of layouts, without time zones.
 
 Each row is parsed on its own: the layout of one value never decides how another is read. A value
-is matched against anchored patterns and built with ``try_make_timestamp_ntz``, so impossible
-dates such as 2021-02-30 give null instead of rolling over or failing the job.
+is matched against anchored patterns, once each, and then cast, so impossible dates such as
+2021-02-30 give null instead of rolling over or failing the job.
 """
 
 from __future__ import annotations
@@ -11,18 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd, MM/dd/yyyy.
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
-_US = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
-
-
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
-def _make(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # Seconds of 60 would roll into the next minute; the layouts only allow 00-59.
-    ok = s < 60
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)")))
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_US = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -31,20 +21,12 @@ def parse_timestamp(c: Column | str) -> Column:
     Dates without a time are read at midnight.
     """
     text = F.trim((F.col(c) if isinstance(c, str) else c).cast("string"))
-    iso_time = F.regexp_extract(text, _ISO, 4) != ""
-    zero = F.lit(0)
-    iso = _make(
-        _part(text, _ISO, 1),
-        _part(text, _ISO, 2),
-        _part(text, _ISO, 3),
-        F.when(iso_time, _part(text, _ISO, 4)).otherwise(zero),
-        F.when(iso_time, _part(text, _ISO, 5)).otherwise(zero),
-        F.when(iso_time, _part(text, _ISO, 6)).otherwise(zero),
-    )
-    us = _make(_part(text, _US, 3), _part(text, _US, 1), _part(text, _US, 2), zero, zero, zero)
+    # The patterns allow a line end after the value, which the cast does not.
+    iso = F.when(F.length(text) < 19, F.left(text, F.lit(10))).otherwise(F.left(text, F.lit(19)))
+    year_first = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
     return (
-        F.when(text.rlike(_ISO), iso)
-        .when(text.rlike(_US), us)
+        F.when(text.rlike(_ISO), iso.try_cast("timestamp_ntz"))
+        .when(text.rlike(_US), year_first.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

@@ -220,9 +220,9 @@ def load_fact_line_items(
         if wh.exists("dim_product")
         else families["product_list"].select("product_id")
     )
-    # The checks, the quarantine and the numbering all read the pairs, so they are stored once.
-    pairs = written(T.line_item_pairs(src.df, families["line_item_data_products"], pairing), "line-pairs")
-    checked = T.line_item_rows(pairs, products, _order_keys(wh, families))
+    # The quarantine and the numbering both read the checked lines, so these are stored once.
+    pairs = T.line_item_pairs(src.df, families["line_item_data_products"], pairing)
+    checked = T.split_line_items(written(T.flag_line_items(pairs, products, _order_keys(wh, families)), "checked-lines"))
     rejected = _quarantine(wh, "fact_line_items", checked.rejected, load_id)
     append_table(
         wh, "fact_line_items", lambda first: T.number_line_items(checked.rows, first), load_id, overwrite

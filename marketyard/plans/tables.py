@@ -34,7 +34,7 @@ from marketyard.functions import (
 from marketyard.operators.conform import default_missing_column, rename_drop_columns
 from marketyard.operators.ordering import SOURCE_ORDER, dense_index, latest_per_key
 from marketyard.operators.pairing import clean_price_feed, pair_by_order, pair_cross_by_order
-from marketyard.operators.integrity import split_orphans
+from marketyard.operators.integrity import flag_orphans, split_flagged, split_orphans
 from marketyard.schemas import (
     DIM_CAMPAIGN,
     DIM_CUSTOMER,
@@ -299,18 +299,27 @@ def line_item_pairs(prices: DataFrame, products: DataFrame, pairing: str = "posi
     )
 
 
-def line_item_rows(pairs: DataFrame, product_keys: DataFrame, known_orders: DataFrame, keep_source: bool = False) -> Checked:
-    """Split paired lines into loadable lines and those with an unknown order or product or too large a price.
-
-    ``keep_source`` leaves the place of the price row with loadable lines too.
-    """
-    accepted, rejected = split_orphans(
+def flag_line_items(pairs: DataFrame, product_keys: DataFrame, known_orders: DataFrame) -> DataFrame:
+    """Paired lines with the ``reason`` to reject them: an unknown order or product or too large a price; null for loadable lines."""
+    return flag_orphans(
         pairs,
         [("order_id", known_orders, "unknown_order"), ("product_id", product_keys, "unknown_product")],
         faults=[(F.col("price_overflow"), "price_overflow")],
-    )
-    accepted = accepted.drop("price_overflow")
-    return Checked(accepted if keep_source else accepted.drop(*SOURCE_ORDER), rejected.drop("price_overflow"))
+    ).drop("price_overflow")
+
+
+def split_line_items(flagged: DataFrame, keep_source: bool = False) -> Checked:
+    """Loadable and rejected lines of :func:`flag_line_items`.
+
+    ``keep_source`` leaves the place of the price row with loadable lines too.
+    """
+    accepted, rejected = split_flagged(flagged)
+    return Checked(accepted if keep_source else accepted.drop(*SOURCE_ORDER), rejected)
+
+
+def line_item_rows(pairs: DataFrame, product_keys: DataFrame, known_orders: DataFrame, keep_source: bool = False) -> Checked:
+    """Split paired lines into loadable lines and those with an unknown order or product or too large a price."""
+    return split_line_items(flag_line_items(pairs, product_keys, known_orders), keep_source)
 
 
 def number_line_items(accepted: DataFrame, first_key: int = 1) -> DataFrame:

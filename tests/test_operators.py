@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketyard.operators.aggregate import sum_line_quantities
-from marketyard.operators.integrity import KeyViolationError, check_primary_key, split_orphans
+from marketyard.operators.integrity import KeyViolationError, check_primary_key, flag_orphans, split_orphans
 from marketyard.operators.ordering import dense_index, latest_per_key
 from marketyard.operators.pairing import pair_by_order, pair_cross_by_order, pair_globally
 from marketyard.operators.upsert import upsert
@@ -125,3 +125,25 @@ def test_too_large_prices_are_rejected(spark):
     assert checked.rows.count() == 2
     assert sorted((r["source_row"], r["reason"]) for r in checked.rejected.collect()) == [
         (1, "price_overflow"), (2, "unknown_order,unknown_product,price_overflow")]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins planned as for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_paired_lines_join_their_orders_without_another_shuffle(spark, no_broadcast):
+    p, q = _feeds(spark, [("A", 1.0, 1, "p", 0), ("B", 2.0, 1, "p", 1)], [("A", "P1", "n1", "q", 0)])
+    orders = spark.createDataFrame([("A",)], "order_id string")
+    checked = flag_orphans(pair_by_order(p, q), [("order_id", orders, "unknown_order")])
+    assert _plan(checked).count("Exchange hashpartitioning") == 2  # both feeds together, and the orders
+    assert {(r["order_id"], r["product_id"], r["reason"]) for r in checked.collect()} == {("A", "P1", None), ("B", None, "unknown_order")}
