@@ -8,6 +8,7 @@ from marketyard.operators.integrity import KeyViolationError, check_primary_key,
 from marketyard.operators.ordering import dense_index, latest_per_key
 from marketyard.operators.pairing import pair_by_order, pair_cross_by_order, pair_globally
 from marketyard.operators.upsert import upsert
+from marketyard.plans.quality import orphan_line_item_orders
 
 
 def test_latest_row_wins_even_with_nulls(spark):
@@ -147,3 +148,16 @@ def test_paired_lines_join_their_orders_without_another_shuffle(spark, no_broadc
     checked = flag_orphans(pair_by_order(p, q), [("order_id", orders, "unknown_order")])
     assert _plan(checked).count("Exchange hashpartitioning") == 2  # both feeds together, and the orders
     assert {(r["order_id"], r["product_id"], r["reason"]) for r in checked.collect()} == {("A", "P1", None), ("B", None, "unknown_order")}
+
+
+def test_lines_of_unknown_orders_are_found_without_sorting_the_feeds(spark, no_broadcast):
+    p, q = _feeds(
+        spark,
+        [("A", 1.0, 1, "p", 0), ("B", 2.0, 1, "p", 1), (None, 3.0, 1, "p", 2)],
+        [("A", "P1", "n1", "q", 0), ("C", "P2", "n2", "q", 1), ("C", "P2", "n2", "q", 2)],
+    )
+    orders = spark.createDataFrame([("A",), ("A",), ("D",), (None,)], "order_id string")
+    found = orphan_line_item_orders(p, q, orders)
+    assert "Sort" not in _plan(found)
+    got = sorted((r["feed"], r["source_row"], r["order_id"]) for r in found.collect())
+    assert got == [("prices", 1, "B"), ("prices", 2, None), ("products", 1, "C"), ("products", 2, "C")]
