@@ -63,3 +63,15 @@ def test_late_rows_add_only_new_orders_to_their_day(spark, tmp_dir, watermark, w
     got = daily_order_counts(spark, *landing, Warehouse(spark, f"{tmp_dir}/wh"), f"{tmp_dir}/checkpoint", watermark)
     rows = [(f"{r['day']:%d}", r["orders"], r["customers"], r["rows"], r["dropped"]) for r in got.collect()]
     assert sorted(rows) == want
+
+
+def test_an_arrival_is_counted_in_few_jobs_even_without_dates(spark, tmp_dir):
+    files = [[("o1", "u1", "2024-01-01")], [("o2", "u1", "N/A")], [("o1", "u1", "2024-01-01"), ("o3", None, "2024-01-02")]]
+    landing = land(f"{tmp_dir}/in", files, "order_id string, user_id string, transaction_date string, source_file string, source_row long")
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs()
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    got = daily_order_counts(spark, *landing, wh, f"{tmp_dir}/checkpoint", 30)
+    assert jobs() - before <= 14 * len(files)
+    assert sorted((f"{r['day']:%d}", r["orders"], r["rows"], r["dropped"]) for r in got.collect()) == [("01", 1, 2, 0), ("02", 1, 1, 0)]
+    assert written_rows(spark, wh, "daily_order_counts") == [1, 0, 2]
