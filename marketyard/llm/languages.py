@@ -26,7 +26,7 @@ from marketyard.llm.words import column_sums, find_words, mix, text_slices
 
 BUCKETS, WIDTH, EPOCHS, RATE = 1 << 16, 16, 12, 0.5
 #: Subwords take about a hundred times the memory of their text, so texts are read in small slices.
-READ_BYTES = 1 << 19
+READ_BYTES = 1 << 17
 #: Share of held-back texts that may be rejected although they were read correctly.
 REJECTED = 0.001
 UNKNOWN = "und"
