@@ -16,7 +16,7 @@ from marketyard.llm.near_duplicates import group_near_duplicates
 from marketyard.llm.packing import pack_documents
 from marketyard.llm.queries import SOURCE_WEIGHTS, tokenizer_path
 from marketyard.llm.repeated_passages import remove_repeated_passages
-from marketyard.session import new_run_dir
+from marketyard.session import new_run_dir, send_small_batches
 
 #: Tokens of a training sequence, and the most documents and the largest sum of squared document lengths it may have.
 #: A document that exceeds the last alone has a sequence of its own.
@@ -28,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Null texts, and texts without letters, have no language and go. Repeated rows fare alike.
     """
+    send_small_batches(spark)
     read = identify_languages(packed(docs, "text", text=F.col("text"), lang=F.col("lang")), fit_languages(docs))
     return unpacked(read.where(~F.col("rejected")), docs.columns, text=F.col("text"), lang=F.coalesce("lang", "lang_pred"))
 
@@ -37,12 +38,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Null texts, and texts without words, are like no others and stay, as do rows without an id. Rows that repeat an id stay together.
     """
+    send_small_batches(spark)
     grouped = group_near_duplicates(packed(docs, "text", text=F.col("text"), doc_id=F.col("doc_id")))
     return unpacked(grouped.where("kept"), docs.columns, text=F.col("text"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document stays even if nothing is left of its text."""
+    send_small_batches(spark)
     cut = remove_repeated_passages(packed(docs, "text", text=F.col("text"), doc_id=F.col("doc_id")))
     return unpacked(cut, docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
@@ -60,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Null and empty texts are packed as an end token each, and repeated rows as often as they occur.
     """
+    send_small_batches(spark)
     return pack_documents(docs, tokenizer_path(), SEQUENCE, max_documents=MAX_DOCUMENTS, max_attention=MAX_ATTENTION)
 
 

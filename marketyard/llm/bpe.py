@@ -213,19 +213,24 @@ def word_encoder(definition: str) -> WordEncoder:
 
 
 class WordTable:
-    """Remembers a list of numbers for every word seen, and looks up all words of a slice at once."""
+    """Remembers a list of numbers for every word seen, and looks up all words of a slice at once.
+
+    Words are known by their hashes, in ascending order beside their places: a tenth of the memory of a dictionary, which counts as
+    a worker keeps its table between tasks.
+    """
 
     def __init__(self, numbers_of: Callable[[str], list[int]]) -> None:
         self.numbers_of = numbers_of
         self._clear()
 
     def _clear(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)
+        self.place = np.zeros(0, np.int32)
         self.values = np.zeros(1 << 16, np.int32)
         self.starts = np.zeros(1 << 16, np.int64)
         self.used = 0
 
-    def _add(self, lists: list[list[int]], hashes: list[int]) -> None:
+    def _add(self, lists: list[list[int]]) -> None:
         flat = np.array(list(chain.from_iterable(lists)), np.int32)
         first, total = len(self.place), self.used + len(flat)
         while len(self.values) < total:
@@ -234,7 +239,6 @@ class WordTable:
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
         self.values[self.used : total] = flat
         self.starts[first + 1 : first + len(lists) + 1] = self.used + np.cumsum([len(x) for x in lists])
-        self.place.update(zip(hashes, range(first, first + len(lists))))
         self.used = total
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -242,14 +246,19 @@ class WordTable:
         if len(self.place) > _KEPT_WORDS or self.used > _KEPT_NUMBERS:
             self._clear()
         hashes, sample, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        get = self.place.get
-        at = np.array([get(h, -1) for h in hashes.tolist()], np.int64)
-        new = np.flatnonzero(at < 0)
+        near = np.searchsorted(self.known, hashes)
+        seen = near < len(self.known)
+        seen[seen] = self.known[near[seen]] == hashes[seen]
+        at = np.zeros(len(hashes), np.int64)
+        at[seen] = self.place[near[seen]]
+        new = np.flatnonzero(~seen)
         if len(new):
             data = words.data.tobytes()
             spans = zip(words.start[sample[new]].tolist(), words.end[sample[new]].tolist())
             at[new] = len(self.place) + np.arange(len(new))
-            self._add([self.numbers_of(data[a:b].decode()) for a, b in spans], hashes[new].tolist())
+            self._add([self.numbers_of(data[a:b].decode()) for a, b in spans])
+            self.known = np.insert(self.known, near[new], hashes[new])
+            self.place = np.insert(self.place, near[new], at[new])
         at = at[back]
         size = self.starts[at + 1] - self.starts[at]
         return size, self.values[ranges(self.starts[at], size)]

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +37,8 @@ REACH = 2
 LEADING = 2
 #: Most texts, and about the most shingles, on each side of a tile of a crowd.
 TILE_TEXTS, TILE_SHINGLES = 1024, 1 << 20
-#: Shingles that a tile compares at a time.
-TILE_COLUMNS = 2048
+#: Shingles that a tile compares at a time, and the shares (a power of two) in which they are put in order, to save memory.
+TILE_COLUMNS, TILE_SHARES = 2048, 8
 #: Shingles take some forty times the memory of their text while they are made, so texts are read in small slices.
 READ_BYTES = 1 << 20
 #: Most ids that are sent to every task, to pick their texts.
@@ -156,7 +157,7 @@ def _confirmer(size: int, percent: int):
         """Keep the pairs whose shingle sets are alike enough."""
         for batch in batches:
             a, b = batch.column("text_a"), batch.column("text_b")
-            lengths = [np.array([len(x) for x in y.cast(pa.binary()).to_pylist()], np.int64) for y in (a, b)]
+            lengths = [pc.binary_length(y).to_numpy() for y in (a, b)]
             for low, high in bounded_runs(np.concatenate([[0], np.cumsum(sum(lengths))]), READ_BYTES):
                 sets = [shingle_sets(x.slice(low, high - low), size) for x in (a, b)]
                 rows = np.concatenate([np.repeat(np.arange(high - low), np.diff(first)) for _, first in sets])
@@ -166,6 +167,7 @@ def _confirmer(size: int, percent: int):
                 both = np.bincount(rows[1:][(hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])], minlength=high - low)
                 either = sum(np.diff(first) for _, first in sets) - both
                 yield batch.slice(low, high - low).select(["a", "b"]).filter(pa.array((100 * both >= percent * either) & (both > 0)))
+            pa.default_memory_pool().release_unused()
 
     return confirm
 
@@ -201,27 +203,38 @@ def _crowd_tiles(members: DataFrame) -> DataFrame:
     return dealt.select("crowd", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id", "component")
 
 
+def _shared_shingles(sets: list[tuple[np.ndarray, np.ndarray]], starts: np.ndarray, share: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of one share of a tile's shingles, and the shingles as ascending small numbers; those that only one text has are left out."""
+    found, of = [], []
+    for (hashes, first), start in zip(sets, starts):
+        at = np.flatnonzero(hashes >> np.uint64(32) & np.uint64(TILE_SHARES - 1) == share)
+        found.append(hashes[at])
+        of.append((start + np.searchsorted(first, at, "right") - 1).astype(np.int32))
+    hashes, of = np.concatenate(found), np.concatenate(of)
+    order = np.argsort(hashes)
+    of, hashes = of[order], hashes[order]
+    edge = np.ones(len(hashes) + 1, bool)
+    edge[1:-1] = hashes[1:] != hashes[:-1]
+    shared = ~(edge[1:] & edge[:-1])
+    return of[shared], np.cumsum(edge[:-1][shared], dtype=np.int32) - 1
+
+
 def _tile_comparer(size: int, percent: int):
     def compare(tile: pa.Table) -> pa.Table:
         """Links between the components of a tile."""
         sets = [shingle_sets(texts, size) for _, texts in text_slices(tile["text"], READ_BYTES)]
-        hashes, counts = np.concatenate([h for h, _ in sets]), np.concatenate([np.diff(first) for _, first in sets])
+        counts = np.concatenate([np.diff(first) for _, first in sets])
+        starts = np.cumsum([0, *[len(first) - 1 for _, first in sets]])
         component, place = tile["component"].to_numpy(), tile["tile"].to_numpy()
-        # Shingles in order, as small numbers, without those that only one text has.
-        order = np.argsort(hashes)
-        of, hashes = np.repeat(np.arange(len(counts), dtype=np.int32), counts)[order], hashes[order]
-        edge = np.ones(len(hashes) + 1, bool)
-        edge[1:-1] = hashes[1:] != hashes[:-1]
-        shared = ~(edge[1:] & edge[:-1])
-        of, code = of[shared], np.cumsum(edge[:-1][shared], dtype=np.int32) - 1
-        del order, hashes
         left, right = np.flatnonzero(place == tile["low"][0].as_py()), np.flatnonzero(place == tile["high"][0].as_py())
         both = np.zeros((len(left), len(right)), np.float32)
-        for low in range(0, int(code[-1]) + 1 if len(code) else 0, TILE_COLUMNS):
-            some = slice(*np.searchsorted(code, [low, low + TILE_COLUMNS]))
-            holds = np.zeros((len(counts), TILE_COLUMNS), np.float32)
-            holds[of[some], code[some] - low] = 1
-            both += holds[left] @ holds[right].T
+        for share in range(TILE_SHARES):
+            of, code = _shared_shingles(sets, starts, share)
+            for low in range(0, int(code[-1]) + 1 if len(code) else 0, TILE_COLUMNS):
+                some = slice(*np.searchsorted(code, [low, low + TILE_COLUMNS]))
+                holds = np.zeros((len(counts), min(TILE_COLUMNS, int(code[-1]) + 1 - low)), np.float32)
+                holds[of[some], code[some] - low] = 1
+                both += holds[left] @ holds[right].T
         either = counts[left][:, None] + counts[right] - both
         a, b = np.nonzero((100 * both >= percent * either) & (both > 0) & (component[left][:, None] != component[right]))
         nodes, roots = smallest_reachable(component[left[a]], component[right[b]])

@@ -28,6 +28,8 @@ from marketyard.llm.words import find_words, text_slices
 from marketyard.session import checkpoint_dir
 
 GROUP_PIECES = 20_000
+#: Texts are tokenized in slices of about this many bytes; looking words up takes some twenty times their memory.
+READ_BYTES = 1 << 20
 
 
 def _cutter(definition, length: int, end_id: int):
@@ -36,7 +38,7 @@ def _cutter(definition, length: int, end_id: int):
         table = word_table(definition.value, "ids")
         for batch in batches:
             ids = batch.column("id").to_pylist()
-            for low, texts in text_slices(batch.column("text")):
+            for low, texts in text_slices(batch.column("text"), READ_BYTES):
                 words = find_words(texts)
                 size, tokens = table.look_up(words)
                 bounds = np.concatenate([[0], np.cumsum(size)])[words.first].tolist()

@@ -69,7 +69,10 @@ class Words:
 
 
 def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a text column into runs of documents of about ``size`` bytes each, with the index of their first."""
+    """Cut a text column into runs of documents of about ``size`` bytes each, with the index of their first.
+
+    Arrow keeps the memory of texts that are no longer needed. It is given back after the last run, or workers would hold it between tasks.
+    """
     at = 0
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         if not len(chunk):
@@ -77,6 +80,7 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> I
         for low, high in bounded_runs(_offsets(chunk), size):
             yield at + low, chunk.slice(low, high - low)
         at += len(chunk)
+    pa.default_memory_pool().release_unused()
 
 
 def bounded_runs(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

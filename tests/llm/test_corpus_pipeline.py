@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -68,3 +70,11 @@ def test_packed_sequences_keep_every_limit(spark, docs, monkeypatch):
     for lengths in sequences.values():
         assert len(lengths) <= 5 and sum(lengths) <= pipeline.SEQUENCE
         assert len(lengths) == 1 or sum(x * x for x in lengths) <= pipeline.MAX_ATTENTION
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"), F.lit("en").alias("lang"))
+    pipeline.keep_known_languages(spark, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [x.nbytes]}) for x in batches), "size long").collect()
+    assert sum(r["size"] for r in sizes) > 40_000_000
+    assert max(r["size"] for r in sizes) < 10_000_000

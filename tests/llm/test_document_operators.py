@@ -8,16 +8,18 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketyard.llm import near_vectors, repeated_passages
-from marketyard.llm.bpe import word_encoder
+from marketyard.llm.bpe import WordTable, word_encoder
 from marketyard.llm.components import smallest_reachable
 from marketyard.llm.fingerprints import compare_with_edits
 from marketyard.llm.languages import fit_languages, identify_languages
@@ -27,6 +29,7 @@ from marketyard.llm.near_duplicates import group_near_duplicates
 from marketyard.llm.packing import best_fit, pack_documents
 from marketyard.llm.token_counts import count_tokens, longest_prefix, prefix_counts
 from marketyard.llm.toxicity import fit_toxicity, score_toxicity
+from marketyard.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, row string, n_words string"
@@ -307,3 +310,15 @@ def test_empty_tables_give_empty_results(docs):
         plan_mix(none, (1.0,)), compare_with_edits(none), identify_languages(none, fit_languages(none.withColumn("lang", F.lit("en")))),
     ):
         assert result.count() == 0
+
+
+def test_a_worker_remembers_words_in_little_memory():
+    table, texts = WordTable(lambda word: [len(word), int(word)]), [" ".join(map(str, range(a, a + 20_000))) for a in range(0, 100_000, 10_000)]
+    tracemalloc.start()
+    for text in texts:
+        size, numbers = table.look_up(find_words(pa.array([text, "7 7"])))
+        assert size.tolist() == [2] * 20_002
+        assert numbers.tolist() == [x for word in [*text.split(), "7", "7"] for x in (len(word), int(word))]
+    del size, numbers
+    assert tracemalloc.get_traced_memory()[0] < 50 * 110_000
+    tracemalloc.stop()
